@@ -1,0 +1,39 @@
+"""Telemetry jobs against independent DuckDB SQL, on the clean and the odd tables."""
+
+import pytest
+
+from matchlake import jobs
+from matchlake.operators import sql
+
+from .oracle import assert_same
+
+TELEMETRY_QUERIES = [
+    "scan_telemetry",
+    "quarantine_telemetry",
+    "player_positions",
+    "game_state",
+    "log_item_pickup",
+    "log_item_drop",
+    "log_vehicle_ride",
+    "log_vehicle_leave",
+    "log_player_attack",
+    "log_player_take_damage",
+    "kill_feed",
+    "conform_player_positions",
+    "conform_take_damage",
+    "event_type_counts",
+    "top_event_types",
+    "has_event_type",
+    "dataset_row_counts",
+    "daily_event_volume",
+    "late_events",
+    "match_timeline",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TELEMETRY_QUERIES)
+def test_matches_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
