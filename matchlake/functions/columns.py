@@ -85,33 +85,9 @@ def timestamp_literal(run_ts: dt.datetime) -> Column:
 def iso_utc_text(ts: Column) -> Column:
     """Instant -> ISO-8601 UTC text with a trailing Z, e.g. 2026-03-02T00:00:00Z.
 
-    Fractional seconds are written only when present, so equal instants always
-    give equal text.
+    Fractional seconds are written only when present (without trailing
+    zeros), so equal instants always give equal text in any session zone.
     """
-    micros = F.unix_micros(ts)
-    whole = F.floor(micros / F.lit(1_000_000))
-    frac = micros - whole * F.lit(1_000_000)
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            _utc_wall_clock_text(whole),
-            F.when(frac > 0, F.concat(F.lit("."), F.rtrim(F.lpad(frac.cast("string"), 6, "0"), "0")))
-            .otherwise(F.lit("")),
-            F.lit("Z"),
-        ),
-    )
-
-
-def _utc_wall_clock_text(epoch_seconds: Column) -> Column:
-    days = F.floor(epoch_seconds / F.lit(86_400))
-    secs = epoch_seconds - days * F.lit(86_400)
-    hh = F.floor(secs / F.lit(3600))
-    mm = F.floor((secs - hh * F.lit(3600)) / F.lit(60))
-    ss = secs - hh * F.lit(3600) - mm * F.lit(60)
-    return F.format_string(
-        "%sT%02d:%02d:%02d",
-        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"),
-        hh.cast("int"),
-        mm.cast("int"),
-        ss.cast("int"),
-    )
+    wall = F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    trimmed = F.regexp_replace(F.regexp_replace(wall, "0+$", ""), "[.]$", "")
+    return F.concat(trimmed, F.lit("Z"))

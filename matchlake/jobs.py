@@ -13,9 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators import coverage as coverage_ops
 from matchlake.operators import events as ev_ops
+from matchlake.operators import matches as match_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
+from matchlake.sources import documents as docs
 from matchlake.sources import tables
 from matchlake.sources import telemetry as tel
 
@@ -116,3 +119,92 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev_ops.match_timeline(_telemetry(spark, tables_dir))
+
+
+# --- sample and match documents -------------------------------------------------------------
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return docs.current_match_documents(tables.read_match_docs(spark, tables_dir))
+
+
+def parse_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return docs.parse_documents(tables.read_sample_docs(spark, tables_dir), tables.read_match_docs(spark, tables_dir))
+
+
+def sample_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.sample_match_ids(tables.read_sample_docs(spark, tables_dir))
+
+
+def first_matches(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    return match_ops.first_matches(tables.read_sample_docs(spark, tables_dir), n)
+
+
+def plan_requests(spark: SparkSession, tables_dir: str, base: str = "https://api.example") -> DataFrame:
+    return match_ops.plan_requests(tables.read_sample_docs(spark, tables_dir), base)
+
+
+def match_asset_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_asset_refs(_current(spark, tables_dir))
+
+
+def match_included(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_included(_current(spark, tables_dir))
+
+
+def match_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_participants(_current(spark, tables_dir))
+
+
+def match_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_rosters(_current(spark, tables_dir))
+
+
+def match_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_assets(_current(spark, tables_dir))
+
+
+def telemetry_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.telemetry_url(_current(spark, tables_dir))
+
+
+def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.build_manifests(_current(spark, tables_dir))
+
+
+def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.validate_manifests(match_ops.build_manifests(_current(spark, tables_dir)))
+
+
+def stage_manifests(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return match_ops.stage_from_documents(tables.read_match_docs(spark, tables_dir), run_ts)
+
+
+def manifest_changes(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    staged = tables.read_manifest_stage(spark, tables_dir)
+    new_rows = match_ops.stage_from_documents(tables.read_match_docs(spark, tables_dir), run_ts)
+    return match_ops.manifest_changes(staged, new_rows)
+
+
+def map_mode_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.map_mode_breakdown(match_ops.build_manifests(_current(spark, tables_dir)))
+
+
+def kill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.kill_leaderboard(match_ops.match_participants(_current(spark, tables_dir)))
+
+
+def roster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.roster_members(_current(spark, tables_dir))
+
+
+def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage_ops.fetch_failures(tables.read_match_docs(spark, tables_dir))
+
+
+def sample_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage_ops.sample_coverage(
+        tables.read_sample_docs(spark, tables_dir),
+        tables.read_match_docs(spark, tables_dir),
+        _telemetry(spark, tables_dir),
+    )

@@ -37,3 +37,34 @@ def test_matches_sql(spark, tables_root, folder, name):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir)
+
+
+DOCUMENT_QUERIES = [
+    "parse_documents",
+    "sample_match_ids",
+    "first_matches",
+    "plan_requests",
+    "match_asset_refs",
+    "match_included",
+    "match_participants",
+    "match_rosters",
+    "match_assets",
+    "telemetry_url",
+    "build_manifests",
+    "validate_manifests",
+    "stage_manifests",
+    "manifest_changes",
+    "map_mode_breakdown",
+    "kill_leaderboard",
+    "roster_members",
+    "fetch_failures",
+    "sample_coverage",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", DOCUMENT_QUERIES)
+def test_documents_match_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
