@@ -13,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators import combat as combat_ops
 from matchlake.operators import coverage as coverage_ops
 from matchlake.operators import events as ev_ops
 from matchlake.operators import matches as match_ops
+from matchlake.operators import movement as movement_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
 from matchlake.sources import documents as docs
@@ -208,3 +210,51 @@ def sample_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_match_docs(spark, tables_dir),
         _telemetry(spark, tables_dir),
     )
+
+
+# --- combat and movement analytics ----------------------------------------------------------
+
+
+def player_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.player_match_stats(_telemetry(spark, tables_dir))
+
+
+def attack_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.attack_hits(_telemetry(spark, tables_dir))
+
+
+def weapon_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.weapon_hit_rates(_telemetry(spark, tables_dir))
+
+
+def first_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.first_kills(_telemetry(spark, tables_dir))
+
+
+def approx_damage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.approx_damage_quantiles(_telemetry(spark, tables_dir))
+
+
+def reconcile_participant_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    participants = match_ops.match_participants(_current(spark, tables_dir))
+    return combat_ops.reconcile_participant_kills(participants, _telemetry(spark, tables_dir))
+
+
+def player_path_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.player_path_length(_telemetry(spark, tables_dir))
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.vehicle_trips(_telemetry(spark, tables_dir))
+
+
+def zone_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.zone_visits(_telemetry(spark, tables_dir))
+
+
+def circle_final(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.circle_final(_telemetry(spark, tables_dir))
+
+
+def approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.approx_daily_players(_telemetry(spark, tables_dir))

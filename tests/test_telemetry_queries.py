@@ -68,3 +68,24 @@ def test_documents_match_sql(spark, tables_root, folder, name):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir)
+
+
+ANALYTICS_QUERIES = [
+    "player_match_stats",
+    "attack_hits",
+    "weapon_hit_rates",
+    "first_kills",
+    "reconcile_participant_kills",
+    "player_path_length",
+    "vehicle_trips",
+    "zone_visits",
+    "circle_final",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ANALYTICS_QUERIES)
+def test_analytics_match_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
