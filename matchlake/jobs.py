@@ -13,9 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators import audit as audit_ops
+from matchlake.operators import catalog as catalog_ops
 from matchlake.operators import combat as combat_ops
 from matchlake.operators import coverage as coverage_ops
 from matchlake.operators import events as ev_ops
+from matchlake.operators import ledger as ledger_ops
 from matchlake.operators import matches as match_ops
 from matchlake.operators import movement as movement_ops
 from matchlake.operators import silver as silver_ops
@@ -258,3 +261,38 @@ def circle_final(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.approx_daily_players(_telemetry(spark, tables_dir))
+
+
+# --- catalog, ledger and audit --------------------------------------------------------------
+
+
+def catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_ops.catalog_latest(tables.read_game_catalog(spark, tables_dir))
+
+
+def catalog_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_ops.catalog_platform_counts(catalog_ops.catalog_latest(tables.read_game_catalog(spark, tables_dir)))
+
+
+def select_game_fields(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    return catalog_ops.select_game_fields(tables.read_game_catalog(spark, tables_dir), limit)
+
+
+def ledger_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.ledger_latest_state(tables.read_write_ledger(spark, tables_dir))
+
+
+def missing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.missing_sources(tables.read_write_ledger(spark, tables_dir))
+
+
+def object_path(spark: SparkSession, tables_dir: str, flow: str = "silver_match_flow") -> DataFrame:
+    return ledger_ops.object_path(tables.read_manifest_stage(spark, tables_dir), flow)
+
+
+def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_ops.row_count_audit(
+        tables.read_sample_docs(spark, tables_dir),
+        _telemetry(spark, tables_dir),
+        tables.read_game_catalog(spark, tables_dir),
+    )

@@ -89,3 +89,22 @@ def test_analytics_match_sql(spark, tables_root, folder, name):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir)
+
+
+TABLE_QUERIES = [
+    "catalog_latest",
+    "catalog_platform_counts",
+    "select_game_fields",
+    "ledger_latest_state",
+    "missing_sources",
+    "object_path",
+    "row_count_audit",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TABLE_QUERIES)
+def test_tables_match_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
