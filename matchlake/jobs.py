@@ -21,6 +21,8 @@ from matchlake.operators import events as ev_ops
 from matchlake.operators import ledger as ledger_ops
 from matchlake.operators import matches as match_ops
 from matchlake.operators import movement as movement_ops
+from matchlake.operators import profile as profile_ops
+from matchlake.operators import reshape as reshape_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
 from matchlake.sources import documents as docs
@@ -296,3 +298,18 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         _telemetry(spark, tables_dir),
         tables.read_game_catalog(spark, tables_dir),
     )
+
+
+# --- structure profiles and reshaping --------------------------------------------------------
+
+
+def json_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile_ops.json_structure(tables.read_match_docs(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile_ops.schema_drift(_telemetry(spark, tables_dir))
+
+
+def flatten_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape_ops.flatten_telemetry(_telemetry(spark, tables_dir))

@@ -40,11 +40,15 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def parse_payloads(raw: DataFrame, paths: Iterable[str] | None = None) -> DataFrame:
+def parse_payloads(
+    raw: DataFrame, paths: Iterable[str] | None = None, carry: Iterable[str] = ()
+) -> DataFrame:
     """Parse each landed row; adds ``is_event`` and the event fields as top-level columns.
 
-    Rows are kept one per landed row (no deduplication); payload text is dropped.
+    Rows are kept one per landed row (no deduplication); payload text is
+    dropped unless named in ``carry`` with any other columns to keep.
     """
+    carry = list(carry)
     schema = _event_schema(paths)
     parsed = F.from_json(
         "payload",
@@ -52,10 +56,11 @@ def parse_payloads(raw: DataFrame, paths: Iterable[str] | None = None) -> DataFr
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
     )
     fields = [f.name for f in schema.fields if f.name != schemas.CORRUPT_COLUMN]
-    out = raw.select("match_id", "seq", "landed_at", "payload", parsed.alias(_PARSED)).select(
+    out = raw.select("match_id", "seq", "landed_at", "payload", *[c for c in carry if c != "payload"], parsed.alias(_PARSED)).select(
         "match_id",
         "seq",
         "landed_at",
+        *carry,
         is_json_object(F.col("payload"), F.col(_PARSED)).alias("is_event"),
         *[F.col(f"{_PARSED}.{name}").alias(name) for name in fields],
     )
