@@ -12,6 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake import schemas
+from matchlake.datasets import PLAYER_POSITIONS
+from matchlake.functions.columns import ingest_date_of
 
 from matchlake.operators import audit as audit_ops
 from matchlake.operators import catalog as catalog_ops
@@ -25,6 +30,16 @@ from matchlake.operators import profile as profile_ops
 from matchlake.operators import reshape as reshape_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
+from matchlake.plans import bronze as bronze_plan
+from matchlake.plans import catalog as catalog_plan
+from matchlake.plans import silver as silver_plan
+from matchlake.plans import warehouse as warehouse_plan
+from matchlake.session import new_workspace
+from matchlake.sinks import landing
+from matchlake.sinks import manifests as manifest_store
+from matchlake.sinks import silver as silver_store
+from matchlake.sinks import warehouse as wh_store
+from matchlake.sinks.snapshots import SnapshotTable
 from matchlake.sources import documents as docs
 from matchlake.sources import tables
 from matchlake.sources import telemetry as tel
@@ -313,3 +328,126 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape_ops.flatten_telemetry(_telemetry(spark, tables_dir))
+
+
+# --- stored runs: silver, warehouse, bronze, catalog, landing --------------------------------
+#
+# These jobs write under a fresh folder of the session's shared checkpoint
+# location and return what they stored, read back from storage.
+
+
+def run_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = new_workspace(spark, "silver")
+    return silver_plan.run_silver(spark, _telemetry(spark, tables_dir), root, run_ts)
+
+
+def write_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = new_workspace(spark, "write-silver")
+    rows = silver_ops.player_positions(_telemetry(spark, tables_dir))
+    silver_store.write_dataset(rows, root, "player_positions", ingest_date_of(run_ts))
+    stored = spark.read.schema(silver_store.stored_schema(PLAYER_POSITIONS)).parquet(
+        silver_store.dataset_path(root, "player_positions")
+    )
+    return stored.groupBy("ingest_date", "match_id").agg(F.count("*").alias("rows"))
+
+
+def scan_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write player positions, then read back every landed match's partitions for that date."""
+    root = new_workspace(spark, "scan-silver")
+    raw = _telemetry(spark, tables_dir)
+    ingest_date = ingest_date_of(run_ts)
+    silver_store.write_dataset(silver_ops.player_positions(raw), root, "player_positions", ingest_date)
+    listed = raw.select("match_id").distinct()
+    return silver_store.scan_silver(
+        spark, root, "player_positions", ingest_date, listed, respect_ledger=False
+    ).drop("ingest_date")
+
+
+def rerun_silver_match(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver for every landed match, then a rerun of the matches that have match documents."""
+    root = new_workspace(spark, "rerun-silver")
+    raw = _telemetry(spark, tables_dir)
+    silver_plan.run_silver(spark, raw, root, run_ts)
+    listed = tables.read_match_docs(spark, tables_dir).select("match_id").distinct()
+    return silver_plan.rerun_silver_match(spark, raw, root, run_ts, listed)
+
+
+def resume_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Restart from the write ledger of earlier runs: only incomplete matches are processed."""
+    root = new_workspace(spark, "resume-silver")
+    silver_plan.seed_ledger(tables.read_write_ledger(spark, tables_dir), root)
+    return silver_plan.resume_silver(spark, _telemetry(spark, tables_dir), root, run_ts)
+
+
+def run_warehouse(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver for every landed match, then the warehouse load run twice (the second adds nothing)."""
+    root = new_workspace(spark, "warehouse")
+    silver_root, warehouse_root = f"{root}/silver", f"{root}/warehouse"
+    silver_plan.run_silver(spark, _telemetry(spark, tables_dir), silver_root, run_ts)
+    first = warehouse_plan.run_warehouse(spark, silver_root, warehouse_root, run_ts)
+    second = warehouse_plan.run_warehouse(spark, silver_root, warehouse_root, run_ts)
+    return warehouse_plan.load_report(spark, first, second)
+
+
+def append_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Conformed player positions appended twice to an empty table with skip-loaded on."""
+    path = f"{new_workspace(spark, 'append-rows')}/player_positions"
+    schema = wh_ops.warehouse_schema(PLAYER_POSITIONS)
+    rows = wh_ops.conform(silver_ops.player_positions(_telemetry(spark, tables_dir)), PLAYER_POSITIONS, run_ts)
+    wh_store.append_rows(spark, rows, path, schema, skip_loaded=True)
+    wh_store.append_rows(spark, rows, path, schema, skip_loaded=True)
+    return wh_store.read_table(spark, path, schema)
+
+
+def upsert_manifests(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Staged manifests upserted with every current match document, as a new snapshot version."""
+    table = SnapshotTable(spark, new_workspace(spark, "manifest-stage"), schemas.STAGED_MANIFEST_SCHEMA)
+    table.create_if_absent(tables.read_manifest_stage(spark, tables_dir))
+    updates = match_ops.stage_from_documents(tables.read_match_docs(spark, tables_dir), run_ts)
+    table.commit(manifest_store.upsert_manifests(table.read(), updates, run_ts))
+    return table.read()
+
+
+def run_bronze(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return bronze_plan.run_bronze(
+        spark,
+        tables.read_sample_docs(spark, tables_dir),
+        tables.read_match_docs(spark, tables_dir),
+        tables.read_manifest_stage(spark, tables_dir),
+        new_workspace(spark, "bronze"),
+        run_ts,
+    )
+
+
+def _write_valid_manifests(spark: SparkSession, tables_dir: str, run_ts: dt.datetime) -> str:
+    root = f"{new_workspace(spark, 'manifests')}/manifests"
+    valid = match_ops.valid_manifests(match_ops.validate_manifests(match_ops.build_manifests(_current(spark, tables_dir))))
+    manifest_store.write_manifests(valid, root, run_ts)
+    return root
+
+
+def write_manifests(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = _write_valid_manifests(spark, tables_dir, run_ts)
+    stored = manifest_store.scan_manifests(spark, root)
+    return stored.select(
+        "match_id",
+        "ingest_date",
+        manifest_store.manifest_object_path(F.col("ingest_date"), F.col("match_id")).alias("path"),
+    )
+
+
+def scan_manifests(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return manifest_store.scan_manifests(spark, _write_valid_manifests(spark, tables_dir, run_ts))
+
+
+def run_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "catalog")
+    out = catalog_plan.run_catalog(spark, tables.read_game_catalog(spark, tables_dir), root)
+    if out is None:
+        return spark.createDataFrame([], catalog_plan.CATALOG_OUTPUT_SCHEMA)
+    return out
+
+
+def land_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "landing")
+    return landing.land_telemetry(_telemetry(spark, tables_dir), root)

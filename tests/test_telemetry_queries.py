@@ -108,3 +108,28 @@ def test_tables_match_sql(spark, tables_root, folder, name):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir)
+
+
+STORED_RUNS = [
+    "run_silver",
+    "rerun_silver_match",
+    "resume_silver",
+    "run_warehouse",
+    "append_rows",
+    "scan_silver",
+    "write_silver",
+    "write_manifests",
+    "scan_manifests",
+    "upsert_manifests",
+    "run_bronze",
+    "land_telemetry",
+    "run_catalog",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", STORED_RUNS)
+def test_stored_runs_match_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
