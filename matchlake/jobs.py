@@ -41,6 +41,8 @@ from matchlake.sinks import silver as silver_store
 from matchlake.sinks import warehouse as wh_store
 from matchlake.sinks.snapshots import SnapshotTable
 from matchlake.sources import documents as docs
+from matchlake.streaming import manifests as stream_manifests
+from matchlake.streaming import telemetry as stream_telemetry
 from matchlake.sources import tables
 from matchlake.sources import telemetry as tel
 
@@ -451,3 +453,36 @@ def run_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "landing")
     return landing.land_telemetry(_telemetry(spark, tables_dir), root)
+
+
+# --- streaming ------------------------------------------------------------------------------
+#
+# Each job consumes the whole table as a stream (everything available now),
+# with its checkpoint under a fresh folder, and returns the stored result.
+
+
+def stream_telemetry_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "stream-telemetry")
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    return stream_telemetry.stored_silver_counts(spark, root)
+
+
+def stream_kill_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "stream-kills")
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    return stream_telemetry.stored_kill_feed(spark, root)
+
+
+def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "stream-counts")
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    return stream_telemetry.stored_hourly_counts(spark, root)
+
+
+def stream_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_manifests.run_manifest_stream(
+        spark,
+        tables.table_path(tables_dir, "match_docs"),
+        tables.read_manifest_stage(spark, tables_dir),
+        new_workspace(spark, "stream-manifests"),
+    )

@@ -133,3 +133,14 @@ def test_stored_runs_match_sql(spark, tables_root, folder, name):
     tables_dir = f"{tables_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir)
+
+
+STREAMS = ["stream_telemetry_silver", "stream_kill_feed", "stream_event_type_counts"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_match_sql(spark, tables_root, folder, name):
+    tables_dir = f"{tables_root}/{folder}"
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert_same(df, sql.load(name), tables_dir)
