@@ -32,6 +32,7 @@ from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
 from matchlake.plans import bronze as bronze_plan
 from matchlake.plans import catalog as catalog_plan
+from matchlake.plans import explore as explore_plan
 from matchlake.plans import silver as silver_plan
 from matchlake.plans import warehouse as warehouse_plan
 from matchlake.session import new_workspace
@@ -226,6 +227,10 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage_ops.fetch_failures(tables.read_match_docs(spark, tables_dir))
 
 
+def pending_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage_ops.pending_matches(tables.read_match_docs(spark, tables_dir), _telemetry(spark, tables_dir))
+
+
 def sample_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage_ops.sample_coverage(
         tables.read_sample_docs(spark, tables_dir),
@@ -486,3 +491,12 @@ def stream_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.read_manifest_stage(spark, tables_dir),
         new_workspace(spark, "stream-manifests"),
     )
+
+
+def explore_matches(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    return explore_plan.explore_matches(
+        tables.read_sample_docs(spark, tables_dir),
+        tables.read_match_docs(spark, tables_dir),
+        _telemetry(spark, tables_dir),
+        n,
+    )

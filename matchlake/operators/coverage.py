@@ -55,3 +55,18 @@ def sample_coverage(sample_docs: DataFrame, match_docs: DataFrame, raw_telemetry
         F.count_if(F.coalesce(F.col("valid"), F.lit(False))).alias("valid"),
         F.count_if(F.coalesce(F.col("landed"), F.lit(False))).alias("landed"),
     )
+
+
+def pending_matches(match_docs: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
+    """Valid manifests whose telemetry has not landed yet, so only those are fetched.
+
+    Any landed row counts, parseable or not; ids compare exactly. A match with
+    several valid manifests keeps the smallest telemetry URL.
+    """
+    current = current_match_documents(match_docs)
+    valid = m.valid_manifests(m.validate_manifests(m.build_manifests(current)))
+    return (
+        valid.join(landed_match_ids(raw_telemetry), "match_id", "left_anti")
+        .groupBy("match_id")
+        .agg(F.min("telemetry_url").alias("telemetry_url"))
+    )

@@ -58,6 +58,7 @@ DOCUMENT_QUERIES = [
     "kill_leaderboard",
     "roster_members",
     "fetch_failures",
+    "pending_matches",
     "sample_coverage",
 ]
 
