@@ -80,14 +80,18 @@ def events(
     keyed by ``(match_id, seq)``, so even a match holding a large share of all
     rows spreads over every partition; map-side partial aggregation drops
     redeliveries that land in the same input split before anything moves.
+
+    The event test is applied to the aggregated flag, above the
+    deduplication: a filter on the parsed row itself would be pushed below
+    the projection and make Spark parse each payload a second time.
     """
-    parsed = parse_payloads(raw, paths).where("is_event")
+    parsed = parse_payloads(raw, paths)
     value_cols = [c for c in parsed.columns if c not in ("match_id", "seq", "landed_at", "is_event")]
+    aggs = [F.max("is_event").alias("is_event")]
     if first_landed:
-        aggs = [F.min("landed_at").alias("first_landed_at")]
-        aggs += [F.first(c).alias(c) for c in value_cols]
-        return parsed.groupBy("match_id", "seq").agg(*aggs)
-    return parsed.drop("landed_at", "is_event").dropDuplicates(["match_id", "seq"])
+        aggs.append(F.min("landed_at").alias("first_landed_at"))
+    aggs += [F.first(c).alias(c) for c in value_cols]
+    return parsed.groupBy("match_id", "seq").agg(*aggs).where("is_event").drop("is_event")
 
 
 def scan_telemetry(raw: DataFrame) -> DataFrame:

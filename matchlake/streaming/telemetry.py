@@ -85,8 +85,8 @@ class TelemetryBatchWriter:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def __call__(self, new_events: DataFrame, batch_id: int) -> None:
-        new_events.persist()
+    def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
+        new_events = new_rows.where("is_event").drop("is_event").persist()
         try:
             for dataset in SILVER_DATASETS:
                 write_batch(project(new_events, dataset), f"{self.root}/{dataset.name}", batch_id)
@@ -123,12 +123,10 @@ def start_telemetry_streams(
     root = root.rstrip("/")
     landed = telemetry_stream(spark, source, max_files_per_trigger)
     paths = sorted(set(all_paths()) | set(KILL_PATHS))
-    new_events = (
-        parse_payloads(landed, paths)
-        .where("is_event")
-        .drop("landed_at", "is_event")
-        .dropDuplicates(["match_id", "seq"])
-    )
+    # The event test runs inside each batch, above the stateful deduplication:
+    # filtering the parsed rows directly would be pushed below the parse and
+    # make Spark parse each payload twice.
+    new_events = parse_payloads(landed, paths).drop("landed_at").dropDuplicates(["match_id", "seq"])
 
     def start(df: DataFrame, handler, name: str):
         writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/_checkpoints/{name}")
