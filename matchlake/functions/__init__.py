@@ -1,0 +1 @@
+"""Column expressions and the per-row JSON sketch helper."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over telemetry, documents, catalog and ledger."""

@@ -1,0 +1 @@
+"""End-to-end runs built from the operators and sinks."""

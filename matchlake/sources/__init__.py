@@ -1,0 +1 @@
+"""Readers of the landed tables, telemetry parsing, document decoding and the fetcher."""

@@ -40,6 +40,24 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Hash-spread landed rows on (match_id, seq) when the scan has too few splits.
+
+    Parquet splits at row groups, so a small table written as one big row
+    group is read by a single task and its JSON would be parsed serially. In
+    that case the rows are spread over the cluster's parallelism first; the
+    spread is keyed like the event deduplication, which then needs no second
+    shuffle. A scan that already has enough splits is left alone, so large
+    tables never move raw payload text.
+    """
+    if raw.isStreaming:
+        return raw
+    target = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= target:
+        return raw
+    return raw.repartition(target, "match_id", "seq")
+
+
 def parse_payloads(
     raw: DataFrame, paths: Iterable[str] | None = None, carry: Iterable[str] = ()
 ) -> DataFrame:
@@ -56,6 +74,7 @@ def parse_payloads(
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
     )
     fields = [f.name for f in schema.fields if f.name != schemas.CORRUPT_COLUMN]
+    raw = spread_for_parsing(raw)
     out = raw.select("match_id", "seq", "landed_at", "payload", *[c for c in carry if c != "payload"], parsed.alias(_PARSED)).select(
         "match_id",
         "seq",

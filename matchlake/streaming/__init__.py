@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed telemetry and match responses."""
