@@ -11,6 +11,7 @@ from matchlake.datasets import SILVER_DATASETS
 from matchlake.operators.ledger import missing_sources
 from matchlake.operators.warehouse import conform, warehouse_schema
 from matchlake.sinks import silver as store
+from matchlake.session import run_concurrently
 from matchlake.sinks.warehouse import append_rows
 
 
@@ -51,12 +52,14 @@ def load_dataset(
 def run_warehouse(spark: SparkSession, silver_root: str, warehouse_root: str, run_ts: dt.datetime) -> dict[str, int]:
     """Check every source, then load each dataset, skipping matches already loaded.
 
+    The eight loads write to separate tables and run as concurrent jobs.
     Returns rows added per dataset.
     """
     check_sources(spark, silver_root)
-    return {
-        d.name: load_dataset(spark, silver_root, warehouse_root, d.name, run_ts) for d in SILVER_DATASETS
-    }
+    loaded = run_concurrently(
+        [lambda d=d: load_dataset(spark, silver_root, warehouse_root, d.name, run_ts) for d in SILVER_DATASETS]
+    )
+    return {d.name: n for d, n in zip(SILVER_DATASETS, loaded)}
 
 
 def load_report(spark: SparkSession, first: dict[str, int], second: dict[str, int]) -> DataFrame:

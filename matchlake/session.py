@@ -5,9 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 import warnings
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+R = TypeVar("R")
+
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffle partitions and splits skewed ones at run time; dynamic partition
 # overwrite lets a rerun replace only the (ingest_date, match_id) partitions
@@ -58,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/matchlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None = None) -> list[R]:
+    """Submit independent Spark actions from driver threads so their jobs share the cluster.
+
+    The actions must write to different folders. Results come back in order;
+    the first failure is raised after all actions have finished.
+    """
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]

@@ -33,6 +33,7 @@ from matchlake import schemas
 from matchlake.datasets import SILVER_DATASETS, all_paths
 from matchlake.functions.columns import utc_hour, utc_instant
 from matchlake.operators.silver import KILL_PATHS, kill_feed_from_events, project
+from matchlake.session import run_concurrently
 from matchlake.sources.telemetry import parse_payloads, quarantine_telemetry
 
 KILL_FEED_SCHEMA = T.StructType(
@@ -87,18 +88,20 @@ class TelemetryBatchWriter:
 
     def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
         new_events = new_rows.where("is_event").drop("is_event").persist()
+        hourly = (
+            new_events.select(utc_hour(utc_instant(F.col("_D"))).alias("window_start"), F.col("_T").alias("event_type"))
+            .where(F.col("window_start").isNotNull())
+            .groupBy("window_start", "event_type")
+            .agg(F.count("*").alias("events"))
+        )
+        outputs = [(project(new_events, d), f"{self.root}/{d.name}") for d in SILVER_DATASETS]
+        outputs += [
+            (kill_feed_from_events(new_events), f"{self.root}/kill_feed"),
+            (hourly, f"{self.root}/hourly_counts"),
+            (new_events.select("match_id").distinct(), f"{self.root}/_matches"),
+        ]
         try:
-            for dataset in SILVER_DATASETS:
-                write_batch(project(new_events, dataset), f"{self.root}/{dataset.name}", batch_id)
-            write_batch(kill_feed_from_events(new_events), f"{self.root}/kill_feed", batch_id)
-            hourly = (
-                new_events.select(utc_hour(utc_instant(F.col("_D"))).alias("window_start"), F.col("_T").alias("event_type"))
-                .where(F.col("window_start").isNotNull())
-                .groupBy("window_start", "event_type")
-                .agg(F.count("*").alias("events"))
-            )
-            write_batch(hourly, f"{self.root}/hourly_counts", batch_id)
-            write_batch(new_events.select("match_id").distinct(), f"{self.root}/_matches", batch_id)
+            run_concurrently([lambda df=df, path=path: write_batch(df, path, batch_id) for df, path in outputs])
         finally:
             new_events.unpersist()
 

@@ -146,3 +146,12 @@ def test_landed_body_is_the_exact_array(spark, tables_root):
 def test_append_rows_skip_loaded(spark, tables_root):
     df = jobs.append_rows(spark, f"{tables_root}/sf0.001")
     assert df.count() == jobs.conform_player_positions(spark, f"{tables_root}/sf0.001").count()
+
+
+def test_single_parse_quarantine_equals_standalone(spark, tables_root):
+    from matchlake.sources.telemetry import parsed_deliveries, quarantine_of, quarantine_telemetry
+
+    raw = tables.read_telemetry(spark, f"{tables_root}/odd")
+    one_pass = quarantine_of(parsed_deliveries(raw, ["_D"])).select("match_id", "seq", "landed_at", "reason")
+    standalone = quarantine_telemetry(raw)
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, standalone.collect()))
