@@ -169,6 +169,10 @@ def plan_requests(spark: SparkSession, tables_dir: str, base: str = "https://api
     return match_ops.plan_requests(tables.read_sample_docs(spark, tables_dir), base)
 
 
+def match_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.match_header(_current(spark, tables_dir))
+
+
 def match_asset_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_ops.match_asset_refs(_current(spark, tables_dir))
 

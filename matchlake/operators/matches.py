@@ -18,6 +18,7 @@ from matchlake.functions.columns import (
     timestamp_literal,
     utc_instant,
 )
+from matchlake.operators.reshape import flatten_structs
 from matchlake.sources.documents import current_match_documents, usable_samples
 
 # --- samples ---------------------------------------------------------------------------------
@@ -75,6 +76,15 @@ def match_asset_refs(current: DataFrame) -> DataFrame:
     )
 
 
+def match_header(current: DataFrame) -> DataFrame:
+    """The ``data`` object of each current document flattened to dotted column names.
+
+    Prefixes are kept (``attributes.mapName``); arrays such as
+    ``relationships.assets.data`` stay whole.
+    """
+    return flatten_structs(current.select("doc.data.*"))
+
+
 def _included(current: DataFrame) -> DataFrame:
     return current.select(
         F.col("doc.data.id").alias("match_id"),

@@ -46,6 +46,13 @@ def apply_transforms(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataF
     return df
 
 
+@register_transform("normalize_zone")
+def normalize_zone(df: DataFrame) -> DataFrame:
+    """Every zone array column present becomes JSON text (NULL for NULL or empty)."""
+    zones = [f.name for f in df.schema.fields if f.name.endswith("zone") and isinstance(f.dataType, T.ArrayType)]
+    return df.withColumns({name: zone_text(F.col(name)) for name in zones}) if zones else df
+
+
 def warehouse_schema(dataset: SilverDataset) -> T.StructType:
     """Declared column types of a dataset's warehouse table, in order."""
     fields = [T.StructField("match_id", T.StringType()), T.StructField("ingest_date", T.StringType())]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake import schemas
 from matchlake.sources.telemetry import is_json_object
@@ -90,3 +91,14 @@ def current_match_documents(match_docs: DataFrame) -> DataFrame:
         "best.fetched_at",
         "best.doc",
     )
+
+
+def parse_catalog_bodies(responses: DataFrame) -> DataFrame:
+    """Catalog responses (a JSON array of game records per ``body``) -> one row per record.
+
+    Uses the explicit catalog schema; ids stay numeric and the platform and
+    engine arrays stay arrays of structs. Bodies that are not JSON arrays give
+    no rows.
+    """
+    records = F.from_json(F.col("body"), T.ArrayType(schemas.GAME_CATALOG_SCHEMA))
+    return responses.select(F.inline_outer(records)).where(F.col("id").isNotNull())

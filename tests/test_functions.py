@@ -105,3 +105,20 @@ def test_silver_projection_stays_in_the_jvm(spark, tables_root, folder):
 
     plan = jobs.log_player_take_damage(spark, f"{tables_root}/{folder}")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_catalog_bodies_and_zone_transform(spark):
+    from matchlake.operators.warehouse import apply_transforms
+    from matchlake.sources.documents import parse_catalog_bodies
+
+    # Made-up catalog responses for this test.
+    bodies = spark.createDataFrame(
+        [('[{"id": 6, "name": "A", "platforms": [{"id": 1, "name": "P"}]}, {"id": 7}]',), ("not json",), (None,)],
+        "body string",
+    )
+    rows = {r.id: r for r in parse_catalog_bodies(bodies).collect()}
+    assert set(rows) == {6, 7} and rows[6].platforms[0].id == 1 and rows[7].platforms is None
+    zones = spark.createDataFrame([(["a", "b"], "x")], "victim_zone array<string>, other string")
+    assert apply_transforms(zones, ["normalize_zone"]).first().victim_zone == '["a", "b"]'
+    with pytest.raises(KeyError):
+        apply_transforms(zones, ["no_such_transform"])

@@ -44,6 +44,7 @@ DOCUMENT_QUERIES = [
     "sample_match_ids",
     "first_matches",
     "plan_requests",
+    "match_header",
     "match_asset_refs",
     "match_included",
     "match_participants",
