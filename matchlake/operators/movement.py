@@ -66,13 +66,21 @@ def player_path_length(raw_telemetry: DataFrame, chunk_seconds: float = PATH_CHU
     )
 
 
-def vehicle_trips(raw_telemetry: DataFrame) -> DataFrame:
+# Width, in seconds of event time, of the chunks a rider's vehicle timeline is split into.
+TRIP_CHUNK_SECONDS = 3600
+
+
+def vehicle_trips(raw_telemetry: DataFrame, chunk_seconds: int = TRIP_CHUNK_SECONDS) -> DataFrame:
     """Pair each boarding with the rider's next exit from the same vehicle model.
 
-    Rides and leaves of one (match, account, vehicle) are merged into one
-    timeline ordered by time, rides before leaves at equal times, then seq.
-    A running count of rides assigns every leave to the latest ride at or
-    before it; a ride's trip ends at the first leave so assigned.
+    Rides and leaves of one (match, account, vehicle) form a timeline ordered
+    by time, rides before leaves at equal times, then seq. Every leave belongs
+    to the latest ride at or before it, and a ride's trip ends at the first
+    leave it owns. Ride numbers are a running count of rides, computed in two
+    levels so that no timeline has to fit in one task: a running count inside
+    fixed chunks of event time, plus the rides of all earlier chunks (a prefix
+    sum over one summary row per chunk). Trips are then one aggregation per
+    (rider, vehicle, ride number).
     """
     paths = ["_T", "_D", "character.accountId", "vehicle.vehicleId", "rideDistance"]
     ev = events(raw_telemetry, paths)
@@ -92,13 +100,24 @@ def vehicle_trips(raw_telemetry: DataFrame) -> DataFrame:
         & F.col("time").isNotNull()
         & F.col("account_id").isNotNull()
         & F.col("vehicle_id").isNotNull()
-    )
-    w = Window.partitionBy("match_id", "account_id", "vehicle_id").orderBy("time", "kind", "seq")
-    numbered = timeline.withColumn(
-        "ride_no", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).where(F.col("ride_no") > 0)
+    ).withColumn("chunk", F.floor(F.unix_seconds(F.col("time")) / F.lit(chunk_seconds)))
+    rider = ["match_id", "account_id", "vehicle_id"]
     is_ride = F.col("kind") == 0
-    trips = numbered.groupBy("match_id", "account_id", "vehicle_id", "ride_no").agg(
+    in_chunk = Window.partitionBy(*rider, "chunk").orderBy("time", "kind", "seq").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    local = timeline.withColumn("local_rides", F.sum(is_ride.cast("int")).over(in_chunk))
+    per_chunk = timeline.groupBy(*rider, "chunk").agg(F.count_if(is_ride).alias("rides"))
+    earlier = Window.partitionBy(*rider).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        *rider, "chunk", F.coalesce(F.sum("rides").over(earlier), F.lit(0)).alias("rides_before")
+    )
+    numbered = (
+        local.join(offsets, [*rider, "chunk"])
+        .withColumn("ride_no", F.col("rides_before") + F.col("local_rides"))
+        .where(F.col("ride_no") > 0)
+    )
+    trips = numbered.groupBy(*rider, "ride_no").agg(
         F.max(F.when(is_ride, F.col("time"))).alias("ride_time"),
         F.min_by(
             F.when(~is_ride, F.struct("time", "ride_distance")),
@@ -106,9 +125,7 @@ def vehicle_trips(raw_telemetry: DataFrame) -> DataFrame:
         ).alias("leave"),
     )
     return trips.select(
-        "match_id",
-        "account_id",
-        "vehicle_id",
+        *rider,
         "ride_time",
         F.col("leave.time").alias("leave_time"),
         seconds_between(F.col("leave.time"), F.col("ride_time")).alias("seconds"),

@@ -122,3 +122,36 @@ def test_catalog_bodies_and_zone_transform(spark):
     assert apply_transforms(zones, ["normalize_zone"]).first().victim_zone == '["a", "b"]'
     with pytest.raises(KeyError):
         apply_transforms(zones, ["no_such_transform"])
+
+
+def test_vehicle_trips_across_chunk_boundaries(spark):
+    import datetime as dt
+
+    from matchlake import schemas
+    from matchlake.operators.movement import vehicle_trips
+
+    def ev(seq, kind, t, dist=None):
+        # Made-up vehicle events for this test.
+        body = {"_T": kind, "_D": t, "character": {"accountId": "acc"}, "vehicle": {"vehicleId": "car"}}
+        if dist is not None:
+            body["rideDistance"] = dist
+        return ("m", seq, dt.datetime(2026, 3, 2), json.dumps(body))
+
+    rows = [
+        ev(1, "LogVehicleLeave", "2026-03-02T09:00:00Z", 1.0),   # before any ride: ignored
+        ev(2, "LogVehicleRide", "2026-03-02T09:59:59Z"),
+        ev(3, "LogVehicleLeave", "2026-03-02T10:00:30Z", 5.0),   # next chunk, ends ride 2
+        ev(4, "LogVehicleLeave", "2026-03-02T10:00:40Z", 6.0),   # second leave of the same ride
+        ev(5, "LogVehicleRide", "2026-03-02T11:00:00Z"),
+        ev(6, "LogVehicleRide", "2026-03-02T11:00:00Z"),         # same time: first ride gets nothing
+        ev(7, "LogVehicleLeave", "2026-03-02T11:00:00Z", 7.0),   # at the ride time: belongs to it
+        ev(8, "LogVehicleRide", "2026-03-02T12:00:00Z"),         # never left
+    ]
+    raw = spark.createDataFrame(rows, schemas.TELEMETRY_SCHEMA)
+    got = sorted(((r.ride_time.isoformat(), r.seconds, r.ride_distance) for r in vehicle_trips(raw, 3600).collect()), key=repr)
+    assert got == sorted([
+        ("2026-03-02T09:59:59", 31.0, 5.0),
+        ("2026-03-02T11:00:00", 0.0, 7.0),
+        ("2026-03-02T11:00:00", None, None),
+        ("2026-03-02T12:00:00", None, None),
+    ], key=repr)
