@@ -12,7 +12,9 @@ documents and does all counting.
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -77,3 +79,54 @@ def sketch_column(text: Column, all_elements: bool = False, objects_only: bool =
         return texts.map(lambda t: sketch_text(t, all_elements, objects_only))
 
     return _sketch(text)
+
+
+SHAPES_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("is_event", T.BooleanType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("shape", T.LongType()),
+        T.StructField("leaves", SKETCH_TYPE),
+    ]
+)
+
+
+def _type_text(value) -> str | None:
+    """``_T`` as text the way a string-typed JSON field reads it: strings as is, others as JSON."""
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def shape_id(leaves: list[list[str]]) -> int:
+    """Stable signed 64-bit id of a sorted leaf list."""
+    digest = hashlib.blake2b("\n".join(f"{p}\t{t}" for p, t in leaves).encode("utf-8"), digest_size=8)
+    return int.from_bytes(digest.digest(), "big", signed=True)
+
+
+def payload_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: per landed row its event type and shape id.
+
+    The leaf list of a shape is emitted only the first time a batch meets
+    that shape, so what crosses back into the JVM per row is a few small
+    columns, not the whole sketch.
+    """
+    for batch in batches:
+        seen: set[int] = set()
+        rows = []
+        for match_id, seq, text in zip(batch["match_id"], batch["seq"], batch["payload"]):
+            try:
+                value = json.loads(text) if text is not None else None
+            except ValueError:
+                value = None
+            if not isinstance(value, dict):
+                rows.append((match_id, seq, False, None, None, None))
+                continue
+            leaves = [[p, t] for p, t in sorted(sketch(value, all_elements=True))]
+            sid = shape_id(leaves)
+            first = sid not in seen
+            seen.add(sid)
+            rows.append((match_id, seq, True, _type_text(value.get("_T")), sid, leaves if first else None))
+        yield pd.DataFrame(rows, columns=SHAPES_SCHEMA.fieldNames())

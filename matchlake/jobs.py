@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.datasets import PLAYER_POSITIONS
 from matchlake.functions.columns import ingest_date_of
-
 from matchlake.operators import audit as audit_ops
 from matchlake.operators import catalog as catalog_ops
 from matchlake.operators import combat as combat_ops
@@ -42,10 +41,10 @@ from matchlake.sinks import silver as silver_store
 from matchlake.sinks import warehouse as wh_store
 from matchlake.sinks.snapshots import SnapshotTable
 from matchlake.sources import documents as docs
-from matchlake.streaming import manifests as stream_manifests
-from matchlake.streaming import telemetry as stream_telemetry
 from matchlake.sources import tables
 from matchlake.sources import telemetry as tel
+from matchlake.streaming import manifests as stream_manifests
+from matchlake.streaming import telemetry as stream_telemetry
 
 DEFAULT_RUN_TS = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -472,19 +471,19 @@ def land_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_telemetry_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-telemetry")
-    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root, outputs=("silver",))
     return stream_telemetry.stored_silver_counts(spark, root)
 
 
 def stream_kill_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-kills")
-    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root, outputs=("kill_feed",))
     return stream_telemetry.stored_kill_feed(spark, root)
 
 
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream-counts")
-    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root)
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root, outputs=("hourly_counts",))
     return stream_telemetry.stored_hourly_counts(spark, root)
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.sketch import sketch_column
-from matchlake.sources.telemetry import parse_payloads
+from matchlake.functions.sketch import SHAPES_SCHEMA, payload_shapes, sketch_column
+from matchlake.sources.telemetry import spread_for_parsing
 
 
 def json_structure(match_docs: DataFrame, all_elements: bool = False) -> DataFrame:
@@ -32,19 +32,28 @@ def json_structure(match_docs: DataFrame, all_elements: bool = False) -> DataFra
 def schema_drift(raw_telemetry: DataFrame) -> DataFrame:
     """Per event type: every key path seen in the payloads, its JSON type and events carrying it.
 
-    Every array element is sketched. Each landed row is sketched on its own
-    executor; redeliveries are then dropped on (match_id, seq) before counting.
+    Every array element is sketched. Each landed row is reduced on its
+    executor to (event type, shape id); only the first row of each shape in a
+    batch carries the shape's leaf list. Redeliveries are dropped on the
+    narrow (match_id, seq, event_type, shape) rows, events are counted per
+    (event type, shape), and the small table of distinct shapes expands the
+    counts to leaf paths.
     """
-    sketched = raw_telemetry.withColumn(
-        "sketch", sketch_column(F.col("payload"), all_elements=True, objects_only=True)
+    rows = spread_for_parsing(raw_telemetry).select("match_id", "seq", "payload").mapInPandas(
+        payload_shapes, SHAPES_SCHEMA
     )
     per_event = (
-        parse_payloads(sketched, ["_T"], carry=["sketch"])
-        .where("is_event")
-        .select("match_id", "seq", "_T", "sketch")
-        .dropDuplicates(["match_id", "seq"])
+        rows.where("is_event")
+        .groupBy("match_id", "seq")
+        .agg(F.first("event_type").alias("event_type"), F.first("shape").alias("shape"))
     )
-    leaves = per_event.select(F.col("_T").alias("event_type"), F.explode("sketch").alias("leaf"))
+    counts = per_event.groupBy("event_type", "shape").agg(F.count("*").alias("events"))
+    shapes = (
+        rows.where(F.col("leaves").isNotNull())
+        .groupBy("shape")
+        .agg(F.first("leaves").alias("leaves"))
+    )
+    leaves = counts.join(shapes, "shape").select("event_type", F.explode("leaves").alias("leaf"), "events")
     return leaves.groupBy(
         "event_type", F.col("leaf")[0].alias("path"), F.col("leaf")[1].alias("type_name")
-    ).agg(F.count("*").alias("events"))
+    ).agg(F.sum("events").cast("bigint").alias("events"))

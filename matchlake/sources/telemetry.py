@@ -41,20 +41,29 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Hash-spread landed rows on (match_id, seq) when the scan has too few splits.
+    """Hash-spread landed rows on (match_id, seq) when a small scan has too few splits.
 
     Parquet splits at row groups, so a small table written as one big row
     group is read by a single task and its JSON would be parsed serially. In
     that case the rows are spread over the cluster's parallelism first; the
     spread is keyed like the event deduplication, which then needs no second
-    shuffle. A scan that already has enough splits is left alone, so large
-    tables never move raw payload text.
+    shuffle. Only inputs whose estimated size is below parallelism times the
+    split size qualify, so a large table never moves raw payload text.
     """
     if raw.isStreaming:
         return raw
-    target = raw.sparkSession.sparkContext.defaultParallelism
+    spark = raw.sparkSession
+    target = spark.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() >= target:
         return raw
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
+    split_bytes = int(split) if split.isdigit() else 134217728
+    try:
+        estimate = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return raw
+    if estimate >= target * split_bytes:
+        return raw
     return raw.repartition(target, "match_id", "seq")
 
 

@@ -80,11 +80,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+ALL_OUTPUTS = ("silver", "kill_feed", "hourly_counts")
+
+
 class TelemetryBatchWriter:
-    """``foreachBatch`` handler: writes one batch of new (deduplicated) events to every output."""
+    """``foreachBatch`` handler: writes one batch of new (deduplicated) events to the chosen outputs.
 
-    def __init__(self, root: str):
+    ``outputs`` picks among ``silver`` (the eight datasets and the matches
+    seen), ``kill_feed`` and ``hourly_counts``.
+    """
+
+    def __init__(self, root: str, outputs: tuple[str, ...] = ALL_OUTPUTS):
         self.root = root.rstrip("/")
+        self.outputs = outputs
 
     def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
         new_events = new_rows.where("is_event").drop("is_event").persist()
@@ -94,12 +102,14 @@ class TelemetryBatchWriter:
             .groupBy("window_start", "event_type")
             .agg(F.count("*").alias("events"))
         )
-        outputs = [(project(new_events, d), f"{self.root}/{d.name}") for d in SILVER_DATASETS]
-        outputs += [
-            (kill_feed_from_events(new_events), f"{self.root}/kill_feed"),
-            (hourly, f"{self.root}/hourly_counts"),
-            (new_events.select("match_id").distinct(), f"{self.root}/_matches"),
-        ]
+        outputs = []
+        if "silver" in self.outputs:
+            outputs += [(project(new_events, d), f"{self.root}/{d.name}") for d in SILVER_DATASETS]
+            outputs.append((new_events.select("match_id").distinct(), f"{self.root}/_matches"))
+        if "kill_feed" in self.outputs:
+            outputs.append((kill_feed_from_events(new_events), f"{self.root}/kill_feed"))
+        if "hourly_counts" in self.outputs:
+            outputs.append((hourly, f"{self.root}/hourly_counts"))
         try:
             run_concurrently([lambda df=df, path=path: write_batch(df, path, batch_id) for df, path in outputs])
         finally:
@@ -121,11 +131,16 @@ def start_telemetry_streams(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
 ):
-    """Start the event and quarantine queries; returns both streaming query handles."""
+    """Start the event and quarantine queries; returns both streaming query handles.
+
+    A root keeps one set of outputs: restart it with the same ``outputs``.
+    """
     root = root.rstrip("/")
     landed = telemetry_stream(spark, source, max_files_per_trigger)
-    paths = sorted(set(all_paths()) | set(KILL_PATHS))
+    needed = {"silver": all_paths(), "kill_feed": KILL_PATHS, "hourly_counts": ["_T", "_D"]}
+    paths = sorted({p for name in outputs for p in needed[name]} | {"_T"})
     # The event test runs inside each batch, above the stateful deduplication:
     # filtering the parsed rows directly would be pushed below the parse and
     # make Spark parse each payload twice.
@@ -137,14 +152,23 @@ def start_telemetry_streams(
         return writer.start()
 
     return (
-        start(new_events, TelemetryBatchWriter(root), "events"),
+        start(new_events, TelemetryBatchWriter(root, outputs), "events"),
         start(landed, QuarantineBatchWriter(root), "quarantine"),
     )
 
 
-def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_to_end(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
+) -> None:
     """Consume everything available now (resuming from the checkpoint), then stop."""
-    for query in start_telemetry_streams(spark, source, root, max_files_per_trigger=max_files_per_trigger):
+    queries = start_telemetry_streams(
+        spark, source, root, max_files_per_trigger=max_files_per_trigger, outputs=outputs
+    )
+    for query in queries:
         query.awaitTermination()
 
 
@@ -185,6 +209,7 @@ def stored_silver_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
+    "ALL_OUTPUTS",
     "run_to_end",
     "start_telemetry_streams",
     "stored_kill_feed",
