@@ -278,6 +278,14 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.vehicle_trips(_telemetry(spark, tables_dir))
 
 
+def vehicle_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.vehicle_usage(movement_ops.vehicle_trips(_telemetry(spark, tables_dir)))
+
+
+def survival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.survival_times(_telemetry(spark, tables_dir))
+
+
 def zone_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.zone_visits(_telemetry(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.columns import seconds_between, utc_instant
 from matchlake.operators.silver import KILL_PATHS, kill_feed_from_events
 from matchlake.sources.telemetry import events
 
@@ -180,3 +181,27 @@ def reconcile_participant_kills(participants: DataFrame, raw_telemetry: DataFram
         F.coalesce(tk["telemetry_kills"], F.lit(0)).cast("bigint").alias("telemetry_kills"),
     )
     return joined.where(F.col("doc_kills") != F.col("telemetry_kills"))
+
+
+def survival_times(raw_telemetry: DataFrame) -> DataFrame:
+    """Per match and killed player: time of the first death and seconds since the match's first event.
+
+    The match start is the earliest readable event time of the match (all
+    event types); a death is a LogPlayerKill with the player as victim. Both
+    are per-key aggregations joined on match_id (one row per match on one side).
+    """
+    ev = events(raw_telemetry, ["_T", "_D", "victim.accountId"])
+    timed = ev.select("match_id", "_T", F.col("victim.accountId").alias("account_id"), utc_instant(F.col("_D")).alias("t"))
+    start = timed.groupBy("match_id").agg(F.min("t").alias("match_start"))
+    deaths = (
+        timed.where((F.col("_T") == _KILL) & F.col("account_id").isNotNull() & F.col("t").isNotNull())
+        .groupBy("match_id", "account_id")
+        .agg(F.min("t").alias("death_time"), F.count("*").alias("deaths"))
+    )
+    return deaths.join(start, "match_id").select(
+        "match_id",
+        "account_id",
+        "death_time",
+        "deaths",
+        seconds_between(F.col("death_time"), F.col("match_start")).alias("seconds_survived"),
+    )

@@ -188,3 +188,20 @@ def approx_daily_players(raw_telemetry: DataFrame, rsd: float = 0.01) -> DataFra
     return active.groupBy("day").agg(
         F.approx_count_distinct("account_id", rsd).cast("double").alias("players")
     )
+
+
+def vehicle_usage(trips: DataFrame) -> DataFrame:
+    """Per vehicle model: trips, distinct riders, completed trips, time and distance driven.
+
+    Built on ``vehicle_trips``; a trip without an exit counts as a trip but
+    adds no time or distance. Riders are distinct (match, account) pairs.
+    """
+    done = F.col("leave_time").isNotNull()
+    return trips.groupBy("vehicle_id").agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("match_id", "account_id").alias("riders"),
+        F.count_if(done).alias("completed_trips"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("total_seconds"),
+        F.avg("seconds").alias("avg_seconds"),
+        F.coalesce(F.sum("ride_distance"), F.lit(0.0)).alias("total_ride_distance"),
+    )

@@ -80,6 +80,8 @@ ANALYTICS_QUERIES = [
     "reconcile_participant_kills",
     "player_path_length",
     "vehicle_trips",
+    "vehicle_usage",
+    "survival_times",
     "zone_visits",
     "circle_final",
 ]
