@@ -44,3 +44,37 @@ def append_rows(
     observed = Observation()
     out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(observed.get.get("rows", 0))
+
+
+def jdbc_column_types(schema: T.StructType) -> str:
+    """Declared column types for a JDBC table created by Spark (``createTableColumnTypes``)."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
+def append_rows_jdbc(
+    spark: SparkSession,
+    rows: DataFrame,
+    url: str,
+    table: str,
+    schema: T.StructType,
+    properties: dict[str, str],
+    *,
+    skip_loaded: bool = True,
+    batch_size: int = 10_000,
+) -> None:
+    """Append conformed rows to a database table through Spark's JDBC writer.
+
+    The table is created with the declared column types when absent. With
+    ``skip_loaded`` (for a table that exists) only matches the table does not
+    hold yet are written; the loaded ids are read as one distinct-id query.
+    """
+    out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if skip_loaded:
+        loaded = spark.read.jdbc(url, f"(SELECT DISTINCT match_id FROM {table}) loaded", properties=properties)
+        out = out.join(loaded, "match_id", "left_anti").select(*schema.fieldNames())
+    (
+        out.write.mode("append")
+        .option("batchsize", batch_size)
+        .option("createTableColumnTypes", jdbc_column_types(schema))
+        .jdbc(url, table, properties=properties)
+    )

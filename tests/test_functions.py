@@ -183,3 +183,14 @@ def test_parse_spreading_only_for_small_under_split_scans(spark, tables_root):
             assert spread_for_parsing(big) is big
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_jdbc_column_types_follow_the_declared_schema():
+    from matchlake.datasets import PLAYER_POSITIONS
+    from matchlake.operators.warehouse import warehouse_schema
+    from matchlake.sinks.warehouse import jdbc_column_types
+
+    assert jdbc_column_types(warehouse_schema(PLAYER_POSITIONS)) == (
+        "match_id STRING, ingest_date STRING, elapsed_time DOUBLE, player_name STRING, "
+        "location_x DOUBLE, location_y DOUBLE, location_z DOUBLE, zone STRING, ingested_at TIMESTAMP"
+    )
