@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Matches an explicit UTC designator or numeric offset at the end of ISO-8601 text.
@@ -91,3 +91,15 @@ def iso_utc_text(ts: Column) -> Column:
     wall = F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     trimmed = F.regexp_replace(F.regexp_replace(wall, "0+$", ""), "[.]$", "")
     return F.concat(trimmed, F.lit("Z"))
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Keep the rows meeting ``condition``, as the given columns, without a filter node.
+
+    A filter on a column computed by an expensive expression (a JSON parse)
+    is pushed below the projection that computes it, so Spark evaluates the
+    expression once in the filter and again in the projection. Expanding an
+    optional row (zero or one element) keeps the expression in one place.
+    """
+    optional = F.filter(F.array(F.when(condition, F.struct(*[F.col(c) for c in columns]))), lambda r: r.isNotNull())
+    return df.select(F.inline(optional))

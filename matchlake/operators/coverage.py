@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.functions.columns import rows_where
 from matchlake.operators import matches as m
 from matchlake.sources.documents import current_match_documents, decode
 
@@ -21,13 +22,8 @@ def fetch_failures(match_docs: DataFrame) -> DataFrame:
     A match is fetched well when any of its responses has status 200 and a
     body that is a JSON object.
     """
-    ok = (
-        decode(match_docs.where(F.col("status") == 200).select("match_id", "status", "body"), schemas.MATCH_DOC_SCHEMA)
-        .where("is_object")
-        .select("match_id")
-        .distinct()
-        .withColumn("ok", F.lit(True))
-    )
+    decoded = decode(match_docs.where(F.col("status") == 200).select("match_id", "status", "body"), schemas.MATCH_DOC_SCHEMA)
+    ok = rows_where(decoded, F.col("is_object"), ["match_id"]).distinct().withColumn("ok", F.lit(True))
     flagged = match_docs.select("shard", "status", "match_id").join(ok, "match_id", "left")
     return flagged.groupBy("shard", "status").agg(
         F.count("*").alias("requests"),

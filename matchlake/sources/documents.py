@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake import schemas
+from matchlake.functions.columns import rows_where
 from matchlake.sources.telemetry import is_json_object
 
 
@@ -63,14 +64,16 @@ def parse_documents(sample_docs: DataFrame, match_docs: DataFrame) -> DataFrame:
 def usable_samples(sample_docs: DataFrame) -> DataFrame:
     """Sample responses with status 200 whose body is a JSON object."""
     d = decode(sample_docs.where(F.col("status") == 200), schemas.SAMPLE_DOC_SCHEMA)
-    return d.where("is_object").select("sample_id", "shard", "fetched_at", "doc")
+    return rows_where(d, F.col("is_object"), ["sample_id", "shard", "fetched_at", "doc"])
 
 
 def usable_matches(match_docs: DataFrame) -> DataFrame:
     """Match responses with status 200 whose body is a JSON object holding a data object."""
     d = decode(match_docs.where(F.col("status") == 200), schemas.MATCH_DOC_SCHEMA)
-    return d.where(F.col("is_object") & F.col("doc.data").isNotNull()).select(
-        "request_id", "match_id", "shard", "fetched_at", "doc"
+    return rows_where(
+        d,
+        F.col("is_object") & F.col("doc.data").isNotNull(),
+        ["request_id", "match_id", "shard", "fetched_at", "doc"],
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.columns import utc_instant
+from matchlake.functions.columns import rows_where, utc_instant
 
 _PARSED = "_event"
 
@@ -177,12 +177,12 @@ def quarantine_telemetry(raw: DataFrame) -> DataFrame:
     ``unparseable``: the payload is not a JSON object. ``no_type``: it is, but
     ``_T`` is absent or JSON null. Every landed row is judged on its own, so
     repeated rows each appear.
+
+    Rows are kept with ``rows_where``: a plain filter on the parsed row would
+    be pushed below the parse and evaluate it again.
     """
     parsed = parse_payloads(raw, ["_T"])
     reason = F.when(~F.col("is_event"), F.lit("unparseable")).when(
         F.col("_T").isNull(), F.lit("no_type")
     )
-    return (
-        parsed.select("match_id", "seq", "landed_at", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return rows_where(parsed.withColumn("reason", reason), F.col("reason").isNotNull(), ["match_id", "seq", "landed_at", "reason"])

@@ -194,3 +194,11 @@ def test_jdbc_column_types_follow_the_declared_schema():
         "match_id STRING, ingest_date STRING, elapsed_time DOUBLE, player_name STRING, "
         "location_x DOUBLE, location_y DOUBLE, location_z DOUBLE, zone STRING, ingested_at TIMESTAMP"
     )
+
+
+def test_document_and_quarantine_plans_parse_once(spark, tables_root):
+    from matchlake import jobs
+
+    for name in ("match_participants", "quarantine_telemetry", "event_type_counts", "log_vehicle_ride"):
+        plan = getattr(jobs, name)(spark, f"{tables_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, name
