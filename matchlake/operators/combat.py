@@ -147,61 +147,97 @@ def approx_damage_quantiles(raw_telemetry: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def telemetry_kills(raw_telemetry: DataFrame) -> DataFrame:
-    """Kills per (match_id, killer account) from LogPlayerKill events."""
+def kills_by_killer(raw_telemetry: DataFrame) -> DataFrame:
+    """Per match with events: one row with killer NULL, plus kills per killer account.
+
+    A single parse and aggregation: every event lands in its match's NULL-key
+    row, and each LogPlayerKill with a killer also in that killer's row.
+    """
     ev = events(raw_telemetry, ["_T", "killer.accountId"])
+    is_kill = (F.col("_T") == _KILL) & F.col("killer.accountId").isNotNull()
+    keys = F.when(is_kill, F.array(F.lit(None).cast("string"), F.col("killer.accountId"))).otherwise(
+        F.array(F.lit(None).cast("string"))
+    )
+    # ``is_match_row`` is an aggregate output, so filters on it stay above the
+    # aggregation and both uses of this result share one parse.
     return (
-        ev.where((F.col("_T") == _KILL) & F.col("killer.accountId").isNotNull())
-        .groupBy("match_id", F.col("killer.accountId").alias("player_id"))
-        .agg(F.count("*").alias("telemetry_kills"))
+        ev.select("match_id", F.explode(keys).alias("player_id"))
+        .groupBy("match_id", "player_id")
+        .agg(F.count("*").alias("rows"), F.max(F.col("player_id").isNull()).alias("is_match_row"))
     )
 
 
 def reconcile_participant_kills(participants: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
     """Participants whose document kill count differs from the kills their telemetry shows.
 
-    Only matches with at least one telemetry event are compared. All inputs
-    are per-match or per-player aggregates, so the joins move small tables.
+    Only matches with at least one telemetry event are compared. Telemetry is
+    parsed once into one aggregate keyed by (match_id, killer or NULL); each
+    participant probes it with two keys, its own id (its kills) and NULL (the
+    match has events), so the join is an equi-join returning at most two rows
+    per participant.
     """
-    matches_with_events = events(raw_telemetry, []).select("match_id").distinct()
-    doc = (
-        participants.groupBy("match_id", F.col("playerId").alias("player_id"))
-        .agg(F.sum(F.coalesce(F.col("kills"), F.lit(0))).cast("bigint").alias("doc_kills"))
-        .join(matches_with_events, "match_id", "left_semi")
-    )
-    tk = telemetry_kills(raw_telemetry)
-    joined = doc.join(
-        tk,
-        (doc["match_id"] == tk["match_id"]) & doc["player_id"].eqNullSafe(tk["player_id"]),
-        "left",
-    ).select(
-        doc["match_id"],
-        doc["player_id"],
+    per_key = kills_by_killer(raw_telemetry).select(
+        "match_id", F.col("player_id").alias("key"), "rows", "is_match_row"
+    )
+    doc = participants.groupBy("match_id", F.col("playerId").alias("player_id")).agg(
+        F.sum(F.coalesce(F.col("kills"), F.lit(0))).cast("bigint").alias("doc_kills")
+    )
+    probes = doc.select(
+        "match_id",
+        "player_id",
         "doc_kills",
-        F.coalesce(tk["telemetry_kills"], F.lit(0)).cast("bigint").alias("telemetry_kills"),
+        F.explode(F.array(F.struct(F.lit(True).alias("marker"), F.lit(None).cast("string").alias("key")),
+                          F.struct(F.lit(False).alias("marker"), F.col("player_id").alias("key")))).alias("p"),
+    ).select("match_id", "player_id", "doc_kills", "p.marker", "p.key")
+    hits = probes.join(
+        per_key,
+        (probes["match_id"] == per_key["match_id"])
+        & probes["key"].eqNullSafe(per_key["key"])
+        & (probes["marker"] == per_key["is_match_row"]),
+        "left",
+    )
+    summary = hits.groupBy(probes["match_id"], probes["player_id"]).agg(
+        F.first("doc_kills").alias("doc_kills"),
+        F.bool_or(F.coalesce(per_key["is_match_row"], F.lit(False))).alias("has_events"),
+        F.coalesce(F.sum(F.when(~probes["marker"], per_key["rows"])), F.lit(0)).cast("bigint").alias("telemetry_kills"),
+    )
+    return summary.where(F.col("has_events") & (F.col("doc_kills") != F.col("telemetry_kills"))).select(
+        "match_id", "player_id", "doc_kills", "telemetry_kills"
     )
-    return joined.where(F.col("doc_kills") != F.col("telemetry_kills"))
 
 
 def survival_times(raw_telemetry: DataFrame) -> DataFrame:
     """Per match and killed player: time of the first death and seconds since the match's first event.
 
     The match start is the earliest readable event time of the match (all
-    event types); a death is a LogPlayerKill with the player as victim. Both
-    are per-key aggregations joined on match_id (one row per match on one side).
+    event types); a death is a LogPlayerKill with the player as victim. One
+    parse feeds one aggregation keyed by (match_id, victim or NULL): the NULL
+    row of a match holds its start, attached to the match's death rows with a
+    window over the aggregate (one row per killed player and match).
     """
     ev = events(raw_telemetry, ["_T", "_D", "victim.accountId"])
-    timed = ev.select("match_id", "_T", F.col("victim.accountId").alias("account_id"), utc_instant(F.col("_D")).alias("t"))
-    start = timed.groupBy("match_id").agg(F.min("t").alias("match_start"))
-    deaths = (
-        timed.where((F.col("_T") == _KILL) & F.col("account_id").isNotNull() & F.col("t").isNotNull())
+    t = utc_instant(F.col("_D"))
+    is_death = (F.col("_T") == _KILL) & F.col("victim.accountId").isNotNull() & t.isNotNull()
+    keys = F.when(is_death, F.array(F.lit(None).cast("string"), F.col("victim.accountId"))).otherwise(
+        F.array(F.lit(None).cast("string"))
+    )
+    per_key = (
+        ev.select("match_id", t.alias("t"), F.explode(keys).alias("account_id"))
         .groupBy("match_id", "account_id")
-        .agg(F.min("t").alias("death_time"), F.count("*").alias("deaths"))
+        .agg(
+            F.min("t").alias("first_t"),
+            F.count("*").alias("rows"),
+            F.max(F.col("account_id").isNull()).alias("is_match_row"),
+        )
     )
-    return deaths.join(start, "match_id").select(
+    by_match = Window.partitionBy("match_id")
+    deaths = per_key.withColumn(
+        "match_start", F.min(F.when(F.col("is_match_row"), F.col("first_t"))).over(by_match)
+    ).where(~F.col("is_match_row"))
+    return deaths.select(
         "match_id",
         "account_id",
-        "death_time",
-        "deaths",
-        seconds_between(F.col("death_time"), F.col("match_start")).alias("seconds_survived"),
+        F.col("first_t").alias("death_time"),
+        F.col("rows").alias("deaths"),
+        seconds_between(F.col("first_t"), F.col("match_start")).alias("seconds_survived"),
     )

@@ -95,30 +95,34 @@ def late_events(raw_telemetry: DataFrame, threshold_seconds: float = 7200.0) ->
 def match_timeline(raw_telemetry: DataFrame) -> DataFrame:
     """Per match: first and last event time, span, events and distinct players.
 
-    Times and counts come from one aggregation; distinct players from a
-    second, on (match_id, account_id) pairs. Both results hold one row per
-    match and are already hash-partitioned by it, so joining them adds no
-    further shuffle of event data.
+    One parse and two chained aggregations, no join: each event contributes
+    one row for itself (key NULL) and one row per account id it names; the
+    first level groups by (match_id, key), the second by match_id. The
+    event-row group of a large match is absorbed by partial aggregation.
     """
     ev = events(raw_telemetry, ["_D", *ACCOUNT_PATHS])
-    times = ev.groupBy("match_id").agg(
-        F.min(utc_instant(F.col("_D"))).alias("first_event"),
-        F.max(utc_instant(F.col("_D"))).alias("last_event"),
-        F.count("*").alias("events"),
+    keys = F.array(F.lit(None).cast("string"), *[F.col(p) for p in ACCOUNT_PATHS])
+    rows = ev.select(
+        "match_id", utc_instant(F.col("_D")).alias("t"), F.posexplode(keys).alias("pos", "key")
+    ).where((F.col("pos") == 0) | F.col("key").isNotNull())
+    per_key = rows.groupBy("match_id", "key").agg(
+        F.count_if(F.col("pos") == 0).alias("events"),
+        F.min("t").alias("first_event"),
+        F.max("t").alias("last_event"),
     )
-    players = (
-        ev.select("match_id", F.explode(F.array(*[F.col(p) for p in ACCOUNT_PATHS])).alias("account_id"))
-        .where(F.col("account_id").isNotNull())
-        .groupBy("match_id")
-        .agg(F.count_distinct("account_id").alias("players"))
+    per_match = per_key.groupBy("match_id").agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.sum("events").alias("events"),
+        F.count("key").alias("players"),
     )
-    return times.join(players, "match_id", "left").select(
+    return per_match.select(
         "match_id",
         "first_event",
         "last_event",
         seconds_between(F.col("last_event"), F.col("first_event")).alias("span_seconds"),
-        "events",
-        F.coalesce(F.col("players"), F.lit(0)).cast("bigint").alias("players"),
+        F.col("events").cast("bigint").alias("events"),
+        F.col("players").cast("bigint").alias("players"),
     )
 
 
