@@ -12,7 +12,7 @@ from matchlake.operators.ledger import missing_sources
 from matchlake.operators.warehouse import conform, warehouse_schema
 from matchlake.sinks import silver as store
 from matchlake.session import run_concurrently
-from matchlake.sinks.warehouse import append_rows
+from matchlake.sinks.warehouse import append_rows, ensure_table, read_table
 
 
 class MissingSourcesError(RuntimeError):
@@ -43,10 +43,28 @@ def load_dataset(
     *,
     skip_loaded: bool = True,
 ) -> int:
-    """Conform one silver dataset and append it to its warehouse table; returns rows added."""
+    """Conform one silver dataset and append it to its warehouse table; returns rows added.
+
+    With ``skip_loaded`` the matches to load are decided first, from the
+    ledger and the table's match ids, and only their silver partitions are
+    read: a repeated load scans no silver data for matches already loaded.
+    """
     d = next(x for x in SILVER_DATASETS if x.name == dataset)
-    rows = conform(store.scan_silver(spark, silver_root, dataset).drop("ingest_date"), d, run_ts)
-    return append_rows(spark, rows, table_path(warehouse_root, dataset), warehouse_schema(d), skip_loaded=skip_loaded)
+    path = table_path(warehouse_root, dataset)
+    schema = warehouse_schema(d)
+    ensure_table(spark, path, schema)
+    match_ids = None
+    if skip_loaded:
+        written = (
+            store.latest_writes(store.read_ledger(spark, silver_root))
+            .where((F.col("dataset") == dataset) & (F.col("row_count") > 0))
+            .select("match_id")
+            .distinct()
+        )
+        loaded = read_table(spark, path, schema).select("match_id").distinct()
+        match_ids = written.join(loaded, "match_id", "left_anti")
+    silver_rows = store.scan_silver(spark, silver_root, dataset, match_ids=match_ids).drop("ingest_date")
+    return append_rows(spark, conform(silver_rows, d, run_ts), path, schema, skip_loaded=False)
 
 
 def run_warehouse(spark: SparkSession, silver_root: str, warehouse_root: str, run_ts: dt.datetime) -> dict[str, int]:
