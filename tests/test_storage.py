@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake import jobs, schemas
-from matchlake.datasets import PLAYER_POSITIONS
 from matchlake.operators import matches as m
 from matchlake.operators.silver import player_positions
 from matchlake.plans import catalog as catalog_plan
