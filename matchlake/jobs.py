@@ -286,6 +286,15 @@ def survival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combat_ops.survival_times(_telemetry(spark, tables_dir))
 
 
+def landing_delay_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_ops.landing_delay_by_day(_telemetry(spark, tables_dir))
+
+
+def zone_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    manifests = match_ops.build_manifests(_current(spark, tables_dir))
+    return movement_ops.zone_heatmap(_telemetry(spark, tables_dir), manifests)
+
+
 def zone_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.zone_visits(_telemetry(spark, tables_dir))
 

@@ -147,3 +147,23 @@ def telemetry_totals(raw_telemetry: DataFrame) -> DataFrame:
         for d in SILVER_DATASETS
     ]
     return per_event.agg(*aggs)
+
+
+def landing_delay_by_day(raw_telemetry: DataFrame, threshold_seconds: float = 7200.0) -> DataFrame:
+    """Per UTC day of first landing: timed events, late ones, and average and largest delay.
+
+    Sizes late-data allowances for the streams: an event's delay is its first
+    landing minus its event time; events without a readable event time are
+    left out.
+    """
+    ev = events(raw_telemetry, ["_D"], first_landed=True)
+    timed = ev.select(
+        utc_date(F.col("first_landed_at")).alias("landing_day"),
+        seconds_between(F.col("first_landed_at"), utc_instant(F.col("_D"))).alias("delay"),
+    ).where(F.col("delay").isNotNull())
+    return timed.groupBy("landing_day").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("delay") > F.lit(threshold_seconds)).alias("late"),
+        F.avg("delay").alias("avg_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )

@@ -205,3 +205,30 @@ def vehicle_usage(trips: DataFrame) -> DataFrame:
         F.avg("seconds").alias("avg_seconds"),
         F.coalesce(F.sum("ride_distance"), F.lit(0.0)).alias("total_ride_distance"),
     )
+
+
+def zone_heatmap(raw_telemetry: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Position events per map, named zone and game phase (``common.isGame``).
+
+    Positions are counted per (match, zone, phase) first, so the join to the
+    per-match map names moves one row per match, zone and phase rather than
+    every position; matches without a manifest fall under a NULL map.
+    """
+    ev = events(raw_telemetry, ["_T", "character.zone", "common.isGame"])
+    per_match = (
+        ev.where(F.col("_T") == "LogPlayerPosition")
+        .select(
+            "match_id",
+            F.col("common.isGame").alias("is_game"),
+            F.explode(F.array_distinct(F.col("character.zone"))).alias("zone"),
+        )
+        .where(F.col("zone").isNotNull())
+        .groupBy("match_id", "zone", "is_game")
+        .agg(F.count("*").alias("position_events"))
+    )
+    maps = manifests.groupBy("match_id").agg(F.min("map_name").alias("map_name"))
+    return (
+        per_match.join(maps, "match_id", "left")
+        .groupBy("map_name", "zone", "is_game")
+        .agg(F.sum("position_events").cast("bigint").alias("position_events"))
+    )

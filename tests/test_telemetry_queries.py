@@ -82,6 +82,8 @@ ANALYTICS_QUERIES = [
     "vehicle_trips",
     "vehicle_usage",
     "survival_times",
+    "landing_delay_by_day",
+    "zone_heatmap",
     "zone_visits",
     "circle_final",
 ]
