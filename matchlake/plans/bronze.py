@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,11 @@ def run_bronze(
     current = current_match_documents(match_docs).join(
         sampled, F.col("requested_id") == sampled["match_id"], "left_semi"
     )
-    validated = m.validate_manifests(m.build_manifests(current), strict=strict)
+    # Narrow manifest rows (five short columns per match) are kept so that the
+    # four outputs below do not parse the response bodies four times.
+    validated = m.validate_manifests(m.build_manifests(current), strict=strict).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     rejected = m.rejected_manifests(validated).withColumn("ingest_date", F.lit(ingest_date))
     rejected.write.mode("append").parquet(f"{root.rstrip('/')}/rejected")
     valid = m.valid_manifests(validated)
@@ -66,9 +71,10 @@ def run_bronze(
 
     report = (
         metric(sampled, "sampled", F.count("*"))
-        .unionByName(metric(current, "fetched", F.count("*")))
+        .unionByName(metric(validated, "fetched", F.count("*")))
         .unionByName(metric(rejected, "rejected", F.count("*")))
         .unionByName(metric(staged_rows, "upserted", F.count_distinct("match_id")))
     )
     report.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/report")
+    validated.unpersist()
     return table.read()
