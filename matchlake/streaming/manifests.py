@@ -21,8 +21,8 @@ from matchlake.sources.documents import usable_matches
 from matchlake.streaming.telemetry import stream_source_path, write_batch
 
 
-def staged_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged rows, rejected manifests) for a set of raw match responses."""
+def validated_responses(responses: DataFrame) -> DataFrame:
+    """One manifest per usable response, with its fetch time and reject reason."""
     usable = usable_matches(responses)
     built = usable.select(
         "fetched_at",
@@ -32,7 +32,11 @@ def staged_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("doc.data.attributes.gameMode").alias("game_mode"),
         F.col("doc.data.attributes.createdAt").alias("match_created_at"),
     )
-    validated = built.withColumn("reject_reason", m.reject_reason())
+    return built.withColumn("reject_reason", m.reject_reason())
+
+
+def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged rows, rejected manifests) from ``validated_responses`` output."""
     rejected = validated.where(F.col("reject_reason").isNotNull())
     valid = validated.where(F.col("reject_reason").isNull())
     staged = valid.select(
@@ -48,6 +52,11 @@ def staged_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, rejected
 
 
+def staged_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged rows, rejected manifests) for a set of raw match responses."""
+    return split_validated(validated_responses(responses))
+
+
 def merge_latest(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Keep, per match id, the row with the latest extracted_at (then greatest raw manifest)."""
     cols = schemas.STAGED_MANIFEST_SCHEMA.fieldNames()
@@ -67,9 +76,14 @@ class ManifestBatchWriter:
         self.root = root.rstrip("/")
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
-        staged, rejected = staged_from_responses(responses)
-        write_batch(rejected, f"{self.root}/_rejected", batch_id)
-        self.table.commit(merge_latest(self.table.read(), staged))
+        # The batch's responses are parsed once for both outputs.
+        validated = validated_responses(responses).persist()
+        try:
+            staged, rejected = split_validated(validated)
+            write_batch(rejected, f"{self.root}/_rejected", batch_id)
+            self.table.commit(merge_latest(self.table.read(), staged))
+        finally:
+            validated.unpersist()
 
 
 def run_manifest_stream(
