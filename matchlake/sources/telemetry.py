@@ -53,14 +53,16 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     if raw.isStreaming:
         return raw
     spark = raw.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= target:
-        return raw
-    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
-    split_bytes = int(split) if split.isdigit() else 134217728
     try:
+        target = spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() >= target:
+            return raw
+        split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
+        split_bytes = int(split) if split.isdigit() else 134217728
         estimate = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
+        # Sessions without access to partition counts or plan statistics
+        # (e.g. remote clients) parse where the data is read.
         return raw
     if estimate >= target * split_bytes:
         return raw

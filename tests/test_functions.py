@@ -202,3 +202,17 @@ def test_document_and_quarantine_plans_parse_once(spark, tables_root):
     for name in ("match_participants", "quarantine_telemetry", "event_type_counts", "log_vehicle_ride"):
         plan = getattr(jobs, name)(spark, f"{tables_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, name
+
+
+def test_day_and_hour_results_ignore_the_session_zone(spark, tables_root):
+    from matchlake import jobs
+
+    tables_dir = f"{tables_root}/sf0.001"
+    utc = sorted(map(tuple, jobs.daily_event_volume(spark, tables_dir).collect()), key=repr)
+    paths = sorted(map(tuple, jobs.object_path(spark, tables_dir).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert sorted(map(tuple, jobs.daily_event_volume(spark, tables_dir).collect()), key=repr) == utc
+        assert sorted(map(tuple, jobs.object_path(spark, tables_dir).collect()), key=repr) == paths
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
