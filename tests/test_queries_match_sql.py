@@ -1,4 +1,4 @@
-"""Telemetry jobs against independent DuckDB SQL, on the clean and the odd tables."""
+"""Every query with stated results against its DuckDB SQL, on the clean and the odd tables."""
 
 import pytest
 
