@@ -216,3 +216,19 @@ def test_day_and_hour_results_ignore_the_session_zone(spark, tables_root):
         assert sorted(map(tuple, jobs.object_path(spark, tables_dir).collect()), key=repr) == paths
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_fetch_retries_rate_limits_then_succeeds():
+    from matchlake.sources.fetch import fetch_one
+
+    answers = iter([(429, '{"errors":[]}'), (503, ""), (200, '{"data":{}}')])
+    calls = []
+
+    def transport(url, method, body, headers, timeout):
+        # Made-up responses for this test.
+        calls.append(url)
+        return next(answers)
+
+    assert fetch_one(transport, "u", "GET", None, None, 1.0, retries=3, backoff=0.0) == (200, '{"data":{}}', None)
+    assert len(calls) == 3
+    assert fetch_one(lambda *a: (429, "slow down"), "u", "GET", None, None, 1.0, retries=1, backoff=0.0) == (429, "slow down", None)
