@@ -232,3 +232,16 @@ def test_fetch_retries_rate_limits_then_succeeds():
     assert fetch_one(transport, "u", "GET", None, None, 1.0, retries=3, backoff=0.0) == (200, '{"data":{}}', None)
     assert len(calls) == 3
     assert fetch_one(lambda *a: (429, "slow down"), "u", "GET", None, None, 1.0, retries=1, backoff=0.0) == (429, "slow down", None)
+
+
+def test_fetch_common_headers_stay_out_of_the_data(spark):
+    seen = []
+
+    def transport(url, method, body, headers, timeout):
+        seen.append(headers)
+        return 200, "{}"
+
+    requests = spark.createDataFrame([("a", "http://example.test/x")], "key string, url string")
+    # A made-up token for this test.
+    rows = fetch.fetch_documents(requests, transport, headers={"Authorization": "Bearer made-up"}).collect()
+    assert rows[0].status == 200 and "made-up" not in repr(rows[0])
