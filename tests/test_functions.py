@@ -235,11 +235,8 @@ def test_fetch_retries_rate_limits_then_succeeds():
 
 
 def test_fetch_common_headers_stay_out_of_the_data(spark):
-    seen = []
-
     def transport(url, method, body, headers, timeout):
-        seen.append(headers)
-        return 200, "{}"
+        return (200, "{}") if (headers or {}).get("Authorization") else (401, "")
 
     requests = spark.createDataFrame([("a", "http://example.test/x")], "key string, url string")
     # A made-up token for this test.
