@@ -154,3 +154,15 @@ def test_single_parse_quarantine_equals_standalone(spark, tables_root):
     one_pass = quarantine_of(parsed_deliveries(raw, ["_D"])).select("match_id", "seq", "landed_at", "reason")
     standalone = quarantine_telemetry(raw)
     assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, standalone.collect()))
+
+
+def test_each_match_partition_is_written_as_one_file(spark, tables_root):
+    root = tempfile.mkdtemp(prefix="files-")
+    raw = tables.read_telemetry(spark, f"{tables_root}/sf0.01")
+    store.write_dataset(player_positions(raw), root, "player_positions", "2026-04-01")
+    date_dir = f"{root}/player_positions/ingest_date=2026-04-01"
+    partitions = os.listdir(date_dir)
+    assert len(partitions) > 1
+    for partition in partitions:
+        files = [f for f in os.listdir(f"{date_dir}/{partition}") if f.endswith(".parquet")]
+        assert len(files) == 1, partition
