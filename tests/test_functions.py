@@ -242,3 +242,15 @@ def test_fetch_common_headers_stay_out_of_the_data(spark):
     # A made-up token for this test.
     rows = fetch.fetch_documents(requests, transport, headers={"Authorization": "Bearer made-up"}).collect()
     assert rows[0].status == 200 and "made-up" not in repr(rows[0])
+
+
+def test_top_k_plans_limit_before_shuffling(spark, tables_root):
+    from matchlake import jobs
+
+    tables_dir = f"{tables_root}/sf0.001"
+    kills = jobs.first_kills(spark, tables_dir)
+    kills.collect()
+    plan = kills._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2  # one partial limit before the exchange, one final
+    leaders = jobs.kill_leaderboard(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in leaders
