@@ -2,8 +2,8 @@
 
 ``ensure_table`` creates a table with its declared column types only when it
 does not exist yet (a write in ``ignore`` mode), and ``append_rows`` appends
-conformed rows, by default skipping matches the table already holds, so a
-repeated load adds nothing.
+conformed rows; with ``skip_loaded`` it leaves out matches the table already
+holds, so a repeated load adds nothing.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ def append_rows(
     path: str,
     schema: T.StructType,
     *,
-    skip_loaded: bool = True,
+    skip_loaded: bool = False,
 ) -> int:
     """Append rows in the table's column order; returns the number of rows appended.
 
-    With ``skip_loaded`` the rows of matches already present are left out
+    A plain append by default, so a repeated load adds its rows again. With
+    ``skip_loaded`` the rows of matches already present are left out
     (an anti-join on match_id against the table's current content). The
     count is observed during the write itself, not by a second pass.
     """
@@ -59,7 +60,7 @@ def append_rows_jdbc(
     schema: T.StructType,
     properties: dict[str, str],
     *,
-    skip_loaded: bool = True,
+    skip_loaded: bool = False,
     batch_size: int = 10_000,
 ) -> None:
     """Append conformed rows to a database table through Spark's JDBC writer.

@@ -166,3 +166,18 @@ def test_each_match_partition_is_written_as_one_file(spark, tables_root):
     for partition in partitions:
         files = [f for f in os.listdir(f"{date_dir}/{partition}") if f.endswith(".parquet")]
         assert len(files) == 1, partition
+
+
+def test_plain_append_doubles_and_skip_loaded_adds_nothing(spark, tables_root):
+    from matchlake.datasets import BY_NAME
+    from matchlake.operators.warehouse import conform, warehouse_schema
+    from matchlake.sinks import warehouse as wh
+
+    raw = tables.read_telemetry(spark, f"{tables_root}/sf0.001")
+    rows = conform(player_positions(raw), "player_positions", RUN_TS)
+    schema = warehouse_schema(BY_NAME["player_positions"])
+    path = tempfile.mkdtemp(prefix="wh-") + "/player_positions"
+    first = wh.append_rows(spark, rows, path, schema)
+    assert wh.append_rows(spark, rows, path, schema, skip_loaded=True) == 0
+    assert wh.append_rows(spark, rows, path, schema) == first
+    assert wh.read_table(spark, path, schema).count() == 2 * first
