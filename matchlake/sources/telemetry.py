@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake import schemas
@@ -106,22 +106,23 @@ def events(
     """One row per event: payloads that are JSON objects, one per ``(match_id, seq)``.
 
     Columns: ``match_id``, ``seq``, optionally ``first_landed_at`` (earliest
-    landing of the event), then the requested event fields. The shuffle is
-    keyed by ``(match_id, seq)``, so even a match holding a large share of all
-    rows spreads over every partition; map-side partial aggregation drops
-    redeliveries that land in the same input split before anything moves.
-
-    The event test is applied to the aggregated flag, above the
-    deduplication: a filter on the parsed row itself would be pushed below
-    the projection and make Spark parse each payload a second time.
+    landing of the event), then the requested event fields. Deliveries of one
+    ``(match_id, seq)`` are ranked in a window (parseable first, then by
+    landing time) and the first is kept. The shuffle is keyed by
+    ``(match_id, seq)``, so even a match holding a large share of all rows
+    spreads over every partition, and it moves only the narrow parsed columns.
+
+    The event test is applied to the ranked rows, above the window: a filter
+    on the parsed row itself would be pushed below the projection and make
+    Spark parse each payload a second time.
     """
     parsed = parse_payloads(raw, paths)
-    value_cols = [c for c in parsed.columns if c not in ("match_id", "seq", "landed_at", "is_event")]
-    aggs = [F.max("is_event").alias("is_event")]
+    delivery = Window.partitionBy("match_id", "seq").orderBy(F.col("is_event").desc(), F.col("landed_at"))
+    first = parsed.withColumn("_delivery", F.row_number().over(delivery))
+    kept = first.where((F.col("_delivery") == 1) & F.col("is_event")).drop("_delivery", "is_event")
     if first_landed:
-        aggs.append(F.min("landed_at").alias("first_landed_at"))
-    aggs += [F.first(c).alias(c) for c in value_cols]
-    return parsed.groupBy("match_id", "seq").agg(*aggs).where("is_event").drop("is_event")
+        return kept.withColumnRenamed("landed_at", "first_landed_at")
+    return kept.drop("landed_at")
 
 
 def parsed_deliveries(raw: DataFrame, paths: Iterable[str] | None = None) -> DataFrame:
