@@ -21,7 +21,9 @@ def zone_text(zone: Column) -> Column:
     Elements are separated by a comma and one space, as Python's ``json.dumps``
     writes them (``["Old Mill", "Ashgrove"]``), and non-ASCII text is kept
     unescaped. Each element is encoded on its own so that a comma or quote
-    inside a name can never be confused with a separator.
+    inside a name can never be confused with a separator. Control characters
+    other than the short escapes come out as uppercase ``\\u00XX`` escapes
+    (the same JSON value Python writes in lowercase).
     """
     encoded = F.transform(zone, _element_json)
     return F.when(F.size(zone) > 0, F.concat(F.lit("["), F.array_join(encoded, ", "), F.lit("]")))

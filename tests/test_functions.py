@@ -254,3 +254,22 @@ def test_top_k_plans_limit_before_shuffling(spark, tables_root):
     assert plan.count("WindowGroupLimit") >= 2  # one partial limit before the exchange, one final
     leaders = jobs.kill_leaderboard(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in leaders
+
+
+def test_zone_text_property_matches_json_dumps(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Any printable text, quotes, backslashes, commas and brackets included;
+    # control characters are escaped with uppercase hex, which is the same JSON value.
+    names = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12)
+    zones = st.one_of(st.none(), st.lists(st.one_of(st.none(), names), max_size=4))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(zones, min_size=1, max_size=8))
+    def check(batch):
+        df = spark.createDataFrame([(z,) for z in batch], "z array<string>")
+        got = [r[0] for r in df.select(zone_text(F.col("z"))).collect()]
+        assert got == [json.dumps(z, ensure_ascii=False) if z else None for z in batch]
+
+    check()
