@@ -295,6 +295,11 @@ def zone_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.zone_heatmap(_telemetry(spark, tables_dir), manifests)
 
 
+def team_placements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    members = match_ops.roster_members(_current(spark, tables_dir))
+    return combat_ops.team_placements(members, _telemetry(spark, tables_dir))
+
+
 def zone_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.zone_visits(_telemetry(spark, tables_dir))
 

@@ -241,3 +241,28 @@ def survival_times(raw_telemetry: DataFrame) -> DataFrame:
         F.col("rows").alias("deaths"),
         seconds_between(F.col("first_t"), F.col("match_start")).alias("seconds_survived"),
     )
+
+
+def team_placements(members: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
+    """Per roster: its document rank, members, members killed in telemetry and the last death.
+
+    ``members`` are roster member rows (match_id, roster_id, rank, player_id).
+    Deaths are each player's first LogPlayerKill as victim with a readable
+    time, one aggregation keyed by (match, player); both sides are per-player
+    tables joined on (match_id, player id).
+    """
+    ev = events(raw_telemetry, ["_T", "_D", "victim.accountId"])
+    deaths = (
+        ev.where((F.col("_T") == _KILL) & F.col("victim.accountId").isNotNull())
+        .select("match_id", F.col("victim.accountId").alias("player_id"), utc_instant(F.col("_D")).alias("t"))
+        .where(F.col("t").isNotNull())
+        .groupBy("match_id", "player_id")
+        .agg(F.min("t").alias("death_time"))
+    )
+    joined = members.join(deaths, ["match_id", "player_id"], "left")
+    return joined.groupBy("match_id", "roster_id").agg(
+        F.min("rank").alias("rank"),
+        F.count("*").alias("members"),
+        F.count("death_time").alias("members_killed"),
+        F.max("death_time").alias("last_death_time"),
+    )

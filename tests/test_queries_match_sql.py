@@ -82,6 +82,7 @@ ANALYTICS_QUERIES = [
     "vehicle_trips",
     "vehicle_usage",
     "survival_times",
+    "team_placements",
     "landing_delay_by_day",
     "zone_heatmap",
     "zone_visits",
