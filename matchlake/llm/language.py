@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ TRAINING_DOCUMENTS = 1500
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 EPOCHS = 12
-# Texts scored together, in bytes.
+SEQUENCE = 200
+# Texts scored together, in characters.
 CHUNK_BYTES = 4_000_000
 
 # A-Z become lower case and all other ASCII but letters becomes a blank; bytes of other letters stay.
@@ -104,8 +106,8 @@ class LanguageModel:
 def fit(texts: list[str | None], langs: list[str], epochs: int = EPOCHS, seed: int = 3) -> LanguageModel:
     """Fit feature and transition weights by gradient ascent on the likelihood of the word labels.
 
-    Texts are joined in random order, about eight to a sequence, so that the
-    model sees words of one language follow another's.
+    Texts are joined in random order and cut into sequences of ``SEQUENCE``
+    words, so that the model sees words of one language follow another's.
     """
     labels = sorted(set(langs))
     rng = np.random.default_rng(seed)
@@ -116,7 +118,7 @@ def fit(texts: list[str | None], langs: list[str], epochs: int = EPOCHS, seed: i
     pairs = [pairs[i] for i in rng.permutation(len(pairs))]
     flat = [w for words, _ in pairs for w in words]
     gold = np.repeat([lang for _, lang in pairs], [len(words) for words, _ in pairs])
-    lengths = np.array([sum(len(words) for words, _ in pairs[i : i + 8]) for i in range(0, len(pairs), 8)])
+    lengths = np.diff(np.append(np.arange(0, len(flat), SEQUENCE), len(flat)))
     number = {w: i for i, w in enumerate(dict.fromkeys(flat))}
     word = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
     features, starts = word_features(list(number))
@@ -147,14 +149,19 @@ def fit(texts: list[str | None], langs: list[str], epochs: int = EPOCHS, seed: i
 class WordScores(dict):
     """Label scores of words as rows of one table, remembered up to a bounded number of words."""
 
+    KEPT = 250_000
+
     def __init__(self, model: LanguageModel):
         self.model = model
         self.table = np.zeros((0, len(model.labels)), np.float32)
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > 400_000:
+        if len(self) > 2 * self.KEPT:
+            # Keep the words met first, which are the frequent ones.
+            kept = list(islice(self.items(), self.KEPT))
             self.clear()
-            self.table = self.table[:0]
+            self.update(kept)
+            self.table = self.table[: self.KEPT]
         if new := [w for w in dict.fromkeys(words) if w not in self]:
             features, starts = word_features(new)
             self.update(zip(new, range(len(self.table), len(self.table) + len(new))))
@@ -193,15 +200,15 @@ def predict(model: LanguageModel, texts: list[str | None], known: WordScores) ->
     return out
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[str | None]]:
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text or "")
-        if size > CHUNK_BYTES:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
+def _predict_all(model: LanguageModel, texts: pd.Series, known: WordScores) -> pd.DataFrame:
+    """Predictions for a batch, made for texts of similar length at a time: they advance word by word together."""
+    texts = texts.reset_index(drop=True)
+    sizes = texts.str.len().fillna(0).sort_values(kind="stable")
+    chunk = (sizes.cumsum() // CHUNK_BYTES).to_numpy()
+    found = []
+    for rows in np.split(sizes.index.to_numpy(), np.flatnonzero(np.diff(chunk)) + 1):
+        found += predict(model, texts[rows].tolist(), known)
+    return pd.DataFrame(found, columns=["lang", "score"], index=sizes.index).sort_index()
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
@@ -210,8 +217,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordScores(model)
         for batch in batches:
-            found = [pair for chunk in _chunks(batch) for pair in predict(model, chunk, known)]
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            yield _predict_all(model, batch, known)
 
     label.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(label, "lang string, score double")(text)

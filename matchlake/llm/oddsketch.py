@@ -48,9 +48,9 @@ class WordHashes(dict):
     """Hash of each word, remembered up to a bounded number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(self) < 400_000:
+            self[word] = value
         return value
 
 

@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,9 @@ from matchlake.llm.storage import read_table, stored
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-SHARD_PIECES = 1024
+SHARD_PIECES = 512
+# Words whose ids a worker remembers; frequent words come early, so later ones need no room.
+KNOWN_WORDS = 500_000
 # Usual BM25 constants: term saturation and length normalisation.
 K1, B = 1.2, 0.75
 # How this vocabulary splits text before merging bytes.
@@ -50,13 +54,13 @@ class TokenIds(dict):
         self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = ids = self._encode(" " + word)
+        ids = self._encode(" " + word)
+        if len(self) < KNOWN_WORDS:
+            self[word] = ids
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def of(self, text: str) -> np.ndarray:
         """Ids of a text. A space before a word always starts a token, so words can be encoded one by one."""
@@ -66,9 +70,15 @@ class TokenIds(dict):
         return np.frombuffer(self._encode(first) + b"".join(map(self.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def token_ids(ranks: bytes) -> TokenIds:
+    """The encoder of a vocabulary, shared by all tasks of a worker."""
+    return TokenIds(ranks)
+
+
 def _cut(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator[pd.DataFrame]:
     """Full windows and the remainder of every document, with two sketch values of the remainder's terms."""
-    tokens = TokenIds(ranks)
+    tokens = token_ids(ranks)
     end = np.array([END_OF_DOCUMENT], "<u4")
     for batch in batches:
         rows, held = [], 0
@@ -92,19 +102,13 @@ def _cut(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per task: in how many pieces each term occurs, and at term -1 and -2 the pieces and tokens."""
-    counts, pieces, tokens = np.zeros(1 << 16, np.int64), 0, 0
-    seen = np.zeros(len(counts), bool)
+    counts, pieces, tokens = np.zeros(1, np.int64), 0, 0
     for batch in batches:
-        for raw in batch["ids"]:
-            ids = np.frombuffer(raw, "<u4")
-            if (top := int(ids.max())) >= len(counts):
-                counts = np.concatenate([counts, np.zeros(top + 1 - len(counts), np.int64)])
-                seen = np.zeros(len(counts), bool)
-            seen[ids] = True
-            terms = np.flatnonzero(seen)
-            counts[terms] += 1
-            seen[terms] = False
-            pieces, tokens = pieces + 1, tokens + len(ids)
+        terms = [np.unique(np.frombuffer(raw, "<u4")) for raw in batch["ids"]]
+        if terms:
+            counted = np.bincount(np.concatenate(terms), minlength=len(counts))
+            counted[: len(counts)] += counts
+            counts, pieces, tokens = counted, pieces + len(batch), tokens + sum(map(len, batch["ids"])) // 4
     terms = np.flatnonzero(counts)
     yield pd.DataFrame({"term": np.concatenate([[-1, -2], terms]), "n": np.concatenate([[pieces, tokens], counts[terms]])})
 

@@ -38,6 +38,7 @@ CUES = {
     "negation": "not never no isn't aren't wasn't nicht nie kein keine pas jamais aucun nunca ningún ninguna",
     "report": "said says wrote writes quoted called claims sagte schrieb dit écrit dijo escribió",
 }
+CUE_OF = {word: kind for kind, words in CUES.items() for word in words.split()}
 HARM = ("insult", "threat")
 MARKS = ("target", "negation", "report")
 CLAUSE_END = "end"
@@ -95,8 +96,11 @@ class ToxicityModel:
     def symbols(self, raw: str) -> tuple[tuple[str, float], ...]:
         """What the lexicon reads in one blank-separated word."""
         word = _CORE.sub("", raw.lower())
-        found = next(((kind, 3.0 if kind == "threat" else 0.0) for kind, words in CUES.items() if word in words.split()), None)
-        weight = max([self.insults.get(word, 0.0), *(self.insults.get(word[:n] + "*", 0.0) for n in PREFIXES if len(word) >= n)])
+        found = (CUE_OF[word], 3.0 if CUE_OF[word] == "threat" else 0.0) if word in CUE_OF else None
+        weight = self.insults.get(word, 0.0)
+        for n in PREFIXES:
+            if len(word) >= n:
+                weight = max(weight, self.insults.get(word[:n] + "*", 0.0))
         if weight:
             found = ("insult", weight)
         ends = raw[-1:] in ".,;:!?"
@@ -110,10 +114,10 @@ class Reader(dict):
         self.model, self.kinds = model, {(): 0}
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 400_000:
-            self.clear()
         symbols = self.model.symbols(word)
-        self[word] = number = self.kinds.setdefault(symbols, len(self.kinds))
+        number = self.kinds.setdefault(symbols, len(self.kinds))
+        if len(self) < 400_000:
+            self[word] = number
         return number
 
     def clauses(self, text: str | None) -> np.ndarray:
