@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Matches an explicit UTC designator or numeric offset at the end of ISO-8601 text.
-_OFFSET_PATTERN = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# Matches an explicit UTC designator, or a numeric offset after a time, at the end of ISO-8601 text.
+_OFFSET_PATTERN = r"([Zz]|[T :]\d{2}[0-9:.]*[+-]\d{2}(:?\d{2})?)$"
+_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
 
 def zone_text(zone: Column) -> Column:
@@ -45,8 +46,10 @@ def utc_instant(text: Column) -> Column:
     The result does not depend on the session time zone.
     """
     trimmed = F.trim(text)
-    with_zone = F.when(trimmed.rlike(_OFFSET_PATTERN), trimmed).otherwise(
-        F.concat(trimmed, F.lit("Z"))
+    with_zone = (
+        F.when(trimmed.rlike(_OFFSET_PATTERN), trimmed)
+        .when(trimmed.rlike(_DATE_PATTERN), F.concat(trimmed, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(trimmed, F.lit("Z")))
     )
     return F.when(F.length(trimmed) > 0, F.try_to_timestamp(with_zone))
 

@@ -58,5 +58,5 @@ def serialize_nested(catalog: DataFrame) -> DataFrame:
     out = catalog
     for name in ("platforms", "game_engines"):
         if name in out.columns:
-            out = out.withColumn(f"{name}_json", F.to_json(F.col(name))).drop(name)
+            out = out.withColumn(f"{name}_json", F.to_json(F.col(name), {"ignoreNullFields": "false"})).drop(name)
     return out

@@ -107,7 +107,7 @@ def first_kills(raw_telemetry: DataFrame, k: int = 5) -> DataFrame:
     ``row_number() <= k`` lets Spark insert a per-partition group limit before
     the shuffle, so at most k rows per match leave each task.
     """
-    kills = kill_feed_from_events(events(raw_telemetry, KILL_PATHS))
+    kills = kill_feed_from_events(events(raw_telemetry, KILL_PATHS, types=[_KILL]))
     w = Window.partitionBy("match_id").orderBy(
         F.col("event_time").asc_nulls_last(),
         F.col("victim_name").asc_nulls_first(),
@@ -129,7 +129,7 @@ def approx_damage_quantiles(raw_telemetry: DataFrame, accuracy: int = 10_000) ->
     aggregation bounds the data shuffled per category. With accuracy 10,000
     the rank error is at most 0.01% of the group size.
     """
-    ev = events(raw_telemetry, ["_T", "damageTypeCategory", "damage"])
+    ev = events(raw_telemetry, ["_T", "damageTypeCategory", "damage"], types=[_DAMAGE])
     rows = ev.where(
         (F.col("_T") == _DAMAGE) & F.col("damage").isNotNull() & ~F.isnan("damage")
     )
@@ -251,7 +251,7 @@ def team_placements(members: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
     time, one aggregation keyed by (match, player); both sides are per-player
     tables joined on (match_id, player id).
     """
-    ev = events(raw_telemetry, ["_T", "_D", "victim.accountId"])
+    ev = events(raw_telemetry, ["_T", "_D", "victim.accountId"], types=[_KILL])
     deaths = (
         ev.where((F.col("_T") == _KILL) & F.col("victim.accountId").isNotNull())
         .select("match_id", F.col("victim.accountId").alias("player_id"), utc_instant(F.col("_D")).alias("t"))

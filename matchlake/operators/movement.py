@@ -30,7 +30,7 @@ def player_path_length(raw_telemetry: DataFrame, chunk_seconds: float = PATH_CHU
     across each chunk boundary, from a chunk's last position to the next
     chunk's first, over per-chunk summaries.
     """
-    ev = events(raw_telemetry, ["_T", "elapsedTime", "character.accountId", "character.location"])
+    ev = events(raw_telemetry, ["_T", "elapsedTime", "character.accountId", "character.location"], types=["LogPlayerPosition"])
     pos = ev.where(
         (F.col("_T") == "LogPlayerPosition")
         & F.col("character.accountId").isNotNull()
@@ -135,7 +135,7 @@ def vehicle_trips(raw_telemetry: DataFrame, chunk_seconds: int = TRIP_CHUNK_SECO
 
 def zone_visits(raw_telemetry: DataFrame) -> DataFrame:
     """Per named zone: position events listing it and distinct (match, player) pairs seen there."""
-    ev = events(raw_telemetry, ["_T", "character.accountId", "character.zone"])
+    ev = events(raw_telemetry, ["_T", "character.accountId", "character.zone"], types=["LogPlayerPosition"])
     visits = ev.where(F.col("_T") == "LogPlayerPosition").select(
         "match_id",
         F.col("character.accountId").alias("account_id"),
@@ -153,7 +153,7 @@ def circle_final(raw_telemetry: DataFrame) -> DataFrame:
     ``max_by`` over (elapsed time, seq) is an aggregate, so each task reduces
     its share of a match to one candidate before the shuffle.
     """
-    ev = events(raw_telemetry, ["_T", *GAME_STATE.paths])
+    ev = events(raw_telemetry, ["_T", *GAME_STATE.paths], types=[GAME_STATE.event_type])
     states = ev.where(F.col("_T") == GAME_STATE.event_type).select(
         "match_id",
         "seq",
@@ -214,7 +214,7 @@ def zone_heatmap(raw_telemetry: DataFrame, manifests: DataFrame) -> DataFrame:
     per-match map names moves one row per match, zone and phase rather than
     every position; matches without a manifest fall under a NULL map.
     """
-    ev = events(raw_telemetry, ["_T", "character.zone", "common.isGame"])
+    ev = events(raw_telemetry, ["_T", "character.zone", "common.isGame"], types=["LogPlayerPosition"])
     per_match = (
         ev.where(F.col("_T") == "LogPlayerPosition")
         .select(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.sketch import SHAPES_SCHEMA, payload_shapes, sketch_column
-from matchlake.sources.telemetry import spread_for_parsing
 
 
 def json_structure(match_docs: DataFrame, all_elements: bool = False) -> DataFrame:
@@ -39,7 +38,7 @@ def schema_drift(raw_telemetry: DataFrame) -> DataFrame:
     (event type, shape), and the small table of distinct shapes expands the
     counts to leaf paths.
     """
-    rows = spread_for_parsing(raw_telemetry).select("match_id", "seq", "payload").mapInPandas(
+    rows = raw_telemetry.select("match_id", "seq", "payload").mapInPandas(
         payload_shapes, SHAPES_SCHEMA
     )
     per_event = (

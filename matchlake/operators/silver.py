@@ -25,7 +25,7 @@ def project(typed_events: DataFrame, dataset: SilverDataset) -> DataFrame:
 def silver_dataset(raw_telemetry: DataFrame, name: str) -> DataFrame:
     """One silver dataset straight from landed telemetry rows."""
     dataset = BY_NAME[name]
-    typed = events(raw_telemetry, ["_T", *dataset.paths])
+    typed = events(raw_telemetry, ["_T", *dataset.paths], types=[dataset.event_type])
     return project(typed, dataset)
 
 
@@ -77,7 +77,7 @@ def kill_feed_from_events(typed_events: DataFrame) -> DataFrame:
 
 def kill_feed(raw_telemetry: DataFrame) -> DataFrame:
     """One row per kill: event time text, victim, killer (NULL for zone deaths), damage type."""
-    return kill_feed_from_events(events(raw_telemetry, KILL_PATHS))
+    return kill_feed_from_events(events(raw_telemetry, KILL_PATHS, types=["LogPlayerKill"]))
 
 
 __all__ = [d.name for d in SILVER_DATASETS] + ["project", "silver_dataset", "kill_feed"]

@@ -18,6 +18,13 @@ SELECT d->>'$.data.type' AS "type",
        d->>'$.data.attributes.mapName' AS "attributes.mapName",
        TRY_CAST(d->>'$.data.attributes.duration' AS BIGINT) AS "attributes.duration",
        d->>'$.data.attributes.shardId' AS "attributes.shardId",
+       CAST(d->>'$.data.attributes.isCustomMatch' AS BOOLEAN) AS "attributes.isCustomMatch",
+       d->>'$.data.attributes.matchType' AS "attributes.matchType",
+       d->>'$.data.attributes.seasonState' AS "attributes.seasonState",
+       d->>'$.data.attributes.titleId' AS "attributes.titleId",
+       d->>'$.data.attributes.stats' AS "attributes.stats",
+       d->>'$.data.attributes.tags' AS "attributes.tags",
        CAST(d->'$.data.relationships.assets.data' AS STRUCT(type VARCHAR, id VARCHAR)[]) AS "relationships.assets.data",
-       CAST(d->'$.data.relationships.rosters.data' AS STRUCT(type VARCHAR, id VARCHAR)[]) AS "relationships.rosters.data"
+       CAST(d->'$.data.relationships.rosters.data' AS STRUCT(type VARCHAR, id VARCHAR)[]) AS "relationships.rosters.data",
+       d->>'$.data.links.self' AS "links.self"
 FROM current

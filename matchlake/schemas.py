@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -20,8 +21,6 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 S, D, I, L, B = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(), T.BooleanType()
 
 POINT = _struct(("x", D), ("y", D), ("z", D))
-PLANE_POINT = _struct(("x", D), ("y", D))
-
 # A player as it appears in character / attacker / victim / killer.
 ACTOR = _struct(
     ("accountId", S),
@@ -31,6 +30,13 @@ ACTOR = _struct(
     ("location", POINT),
     ("zone", T.ArrayType(S)),
     ("isInVehicle", B),
+    ("isInBlueZone", B),
+    ("isInRedZone", B),
+    ("ranking", L),
+)
+
+ITEM = _struct(
+    ("itemId", S), ("category", S), ("subCategory", S), ("stackCount", I), ("attachedItems", T.ArrayType(S))
 )
 
 # One schema for every telemetry event type; an event fills only its own keys.
@@ -47,14 +53,20 @@ EVENT_SCHEMA = _struct(
         "gameState",
         _struct(
             ("elapsedTime", D),
-            ("safetyZonePosition", PLANE_POINT),
+            ("safetyZonePosition", POINT),
             ("safetyZoneRadius", D),
-            ("poisonGasWarningPosition", PLANE_POINT),
+            ("poisonGasWarningPosition", POINT),
             ("poisonGasWarningRadius", D),
+            ("redZonePosition", POINT),
+            ("redZoneRadius", D),
+            ("numJoinPlayers", L),
+            ("numStartPlayers", L),
+            ("numAlivePlayers", L),
+            ("numAliveTeams", L),
         ),
     ),
-    ("item", _struct(("itemId", S), ("category", S), ("subCategory", S), ("stackCount", I))),
-    ("weapon", _struct(("itemId", S), ("category", S), ("subCategory", S), ("stackCount", I))),
+    ("item", ITEM),
+    ("weapon", ITEM),
     (
         "vehicle",
         _struct(
@@ -63,6 +75,8 @@ EVENT_SCHEMA = _struct(
             ("seatIndex", I),
             ("healthPercent", D),
             ("feulPercent", D),
+            ("fuelPercent", D),
+            ("vehicleUniqueId", L),
             ("altitudeAbs", D),
             ("altitudeRel", D),
             ("velocity", D),
@@ -83,6 +97,10 @@ EVENT_SCHEMA = _struct(
     ("damage", D),
     ("damageCauserName", S),
     ("isThroughPenetrableWall", B),
+    ("distance", D),
+    ("healAmount", D),
+    ("fellowPassengers", T.ArrayType(S)),
+    ("numAlivePlayers", L),
 )
 
 REFERENCE = _struct(("type", S), ("id", S))
@@ -153,6 +171,12 @@ MATCH_DOC_SCHEMA = _struct(
                     ("mapName", S),
                     ("duration", L),
                     ("shardId", S),
+                    ("isCustomMatch", B),
+                    ("matchType", S),
+                    ("seasonState", S),
+                    ("titleId", S),
+                    ("stats", S),
+                    ("tags", S),
                 ),
             ),
             (
@@ -162,6 +186,7 @@ MATCH_DOC_SCHEMA = _struct(
                     ("rosters", _struct(("data", REFERENCES))),
                 ),
             ),
+            ("links", _struct(("self", S))),
         ),
     ),
     ("included", T.ArrayType(INCLUDED_ITEM)),

@@ -22,7 +22,7 @@ def _parse(body: Column, schema) -> Column:
     return F.from_json(
         body,
         schemas.with_corrupt_column(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
+        schemas.STRICT_JSON,
     )
 
 

@@ -27,48 +27,21 @@ def _event_schema(paths: Iterable[str] | None):
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a JSON object.
+    """True when ``text`` is exactly one JSON object.
 
-    The parse result decides the common case; only rows the parser flagged as
-    corrupt (truncated text, a non-object, or a mistyped field) are checked a
-    second time with ``json_object_keys``.
+    The parser stops after the first value, so a second, cheaper pass checks
+    that nothing follows it: the text must be the only element of an array.
+    Rows the parser flagged (truncated text, a non-object, a mistyped field or
+    single quotes) are checked with functions that ignore the field types.
     """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     return (
         F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[schemas.CORRUPT_COLUMN].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        .when(parsed[schemas.CORRUPT_COLUMN].isNull(), alone)
+        .otherwise(alone & F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull())
     )
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Hash-spread landed rows on (match_id, seq) when a small scan has too few splits.
-
-    Parquet splits at row groups, so a small table written as one big row
-    group is read by a single task and its JSON would be parsed serially. In
-    that case the rows are spread over the cluster's parallelism first; the
-    spread is keyed like the event deduplication, which then needs no second
-    shuffle. Only inputs whose estimated size is below parallelism times the
-    split size qualify, so a large table never moves raw payload text.
-    """
-    if raw.isStreaming:
-        return raw
-    spark = raw.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() >= target:
-            return raw
-        split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
-        split_bytes = int(split) if split.isdigit() else 134217728
-        estimate = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # Sessions without access to partition counts or plan statistics
-        # (e.g. remote clients) parse where the data is read.
-        return raw
-    if estimate >= target * split_bytes:
-        return raw
-    return raw.repartition(target, "match_id", "seq")
-
-
 def parse_payloads(
     raw: DataFrame, paths: Iterable[str] | None = None, carry: Iterable[str] = ()
 ) -> DataFrame:
@@ -82,10 +55,9 @@ def parse_payloads(
     parsed = F.from_json(
         "payload",
         schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
+        schemas.STRICT_JSON,
     )
     fields = [f.name for f in schema.fields if f.name != schemas.CORRUPT_COLUMN]
-    raw = spread_for_parsing(raw)
     out = raw.select("match_id", "seq", "landed_at", "payload", *[c for c in carry if c != "payload"], parsed.alias(_PARSED)).select(
         "match_id",
         "seq",
@@ -102,6 +74,7 @@ def events(
     paths: Iterable[str] | None = None,
     *,
     first_landed: bool = False,
+    types: list[str] | None = None,
 ) -> DataFrame:
     """One row per event: payloads that are JSON objects, one per ``(match_id, seq)``.
 
@@ -112,11 +85,17 @@ def events(
     ``(match_id, seq)``, so even a match holding a large share of all rows
     spreads over every partition, and it moves only the narrow parsed columns.
 
+    ``types`` keeps only events with these tags (``_T`` must be among the
+    paths). Deliveries of one event carry the same payload, so other types are
+    dropped before the shuffle.
+
     The event test is applied to the ranked rows, above the window: a filter
     on the parsed row itself would be pushed below the projection and make
     Spark parse each payload a second time.
     """
     parsed = parse_payloads(raw, paths)
+    if types is not None:
+        parsed = rows_where(parsed, F.col("is_event") & F.col("_T").isin(types), parsed.columns)
     delivery = Window.partitionBy("match_id", "seq").orderBy(F.col("is_event").desc(), F.col("landed_at"))
     first = parsed.withColumn("_delivery", F.row_number().over(delivery))
     kept = first.where((F.col("_delivery") == 1) & F.col("is_event")).drop("_delivery", "is_event")

@@ -167,24 +167,6 @@ def test_command_line_lists_and_runs_jobs(spark, tables_root):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_parse_spreading_only_for_small_under_split_scans(spark, tables_root):
-    from matchlake.sources.tables import read_telemetry
-    from matchlake.sources.telemetry import spread_for_parsing
-
-    raw = read_telemetry(spark, f"{tables_root}/sf0.001")
-    target = spark.sparkContext.defaultParallelism
-    assert spread_for_parsing(raw).rdd.getNumPartitions() == target
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    try:
-        # With a tiny split size the same table counts as large: never shuffled before parsing.
-        big = read_telemetry(spark, f"{tables_root}/sf0.001")
-        if big.rdd.getNumPartitions() < target:
-            assert spread_for_parsing(big) is big
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-
-
 def test_jdbc_column_types_follow_the_declared_schema():
     from matchlake.datasets import PLAYER_POSITIONS
     from matchlake.operators.warehouse import warehouse_schema
