@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm.storage import read_table, stored
+from matchlake.llm.storage import hashed_sample, read_table, stored
 from matchlake.llm.vectors import comparable_vectors, matrix
 
 TREES, DEPTH = 8, 8
@@ -130,7 +130,7 @@ def nearest_neighbours(queries: DataFrame, table: DataFrame, k: int = 10) -> Dat
     """
     spark = table.sparkSession
     rows = comparable_vectors(table)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    sample = hashed_sample(rows, "vec_id", SAMPLE).toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     forest = grow_forest(matrix(sample["embedding"]))

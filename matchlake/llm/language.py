@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.storage import read_table
+from matchlake.llm.storage import hashed_sample, read_table
 
 # At most this many labelled documents are read to fit the model.
 TRAINING_DOCUMENTS = 1500
@@ -231,7 +231,7 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on at most ``limit`` documents with a language, chosen by a hash of their id, none of them held out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    rows = known.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(limit).toPandas()
+    rows = hashed_sample(known.select("doc_id", "text", "lang"), "doc_id", limit).toPandas().sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -27,6 +27,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those whose key has the smallest hash; the same rows on every run.
+
+    A bound on the hash leaves about twice the rows needed, so tasks return
+    their share of the sample and not ``limit`` rows each.
+    """
+    share = 2 * limit / max(df.count(), 1)
+    if share < 1:
+        df = df.where(F.xxhash64(key) < F.lit(int(share * 2.0**64) - 2**63))
+    return df.orderBy(F.xxhash64(key), key).limit(limit)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm.storage import read_table
+from matchlake.llm.storage import hashed_sample, read_table
 
 # At most this many labelled documents are read to fit the lexicon and weights.
 TRAINING_DOCUMENTS = 8000
@@ -182,13 +182,12 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit on at most ``limit`` labelled documents, chosen by a hash of their id, none of them held out."""
-    chosen = (
+    usable = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
+    chosen = hashed_sample(usable, "doc_id", limit)
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
         F.min("text").alias("text"), F.min("toxic").alias("toxic")
     )

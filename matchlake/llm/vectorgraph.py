@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
-from matchlake.llm.storage import read_table, stored
+from matchlake.llm.storage import hashed_sample, read_table, stored
 from matchlake.llm.vectors import comparable_vectors, matrix
 
 LEAST_COSINE = 0.95
@@ -200,7 +200,7 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
 def _in_shards(nodes: DataFrame) -> DataFrame:
     """Nodes with the shards they belong to, one row per shard (and pair of blocks) that a node takes part in."""
     total = nodes.count()
-    sample = nodes.select("node", "embedding").orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()
+    sample = hashed_sample(nodes.select("node", "embedding"), "node", SAMPLE).toPandas()
     count = max(1, min(len(sample), total * OVERLAP // SHARD_ROWS))
     centres = cluster_centres(unit(matrix(sample["embedding"])), count)
     nearest = min(OVERLAP, count)
