@@ -76,54 +76,43 @@ def vehicle_trips(raw_telemetry: DataFrame, chunk_seconds: int = TRIP_CHUNK_SECO
     Rides and leaves of one (match, account, vehicle) form a timeline ordered
     by time, rides before leaves at equal times, then seq. Every leave belongs
     to the latest ride at or before it, and a ride's trip ends at the first
-    leave it owns. Ride numbers are a running count of rides, computed in two
-    levels so that no timeline has to fit in one task: a running count inside
-    fixed chunks of event time, plus the rides of all earlier chunks (a prefix
-    sum over one summary row per chunk). Trips are then one aggregation per
-    (rider, vehicle, ride number).
+    leave it owns. Rides are numbered inside fixed chunks of event time, so no
+    timeline has to fit in one task. Only a chunk's last ride can end in a
+    later chunk: it is stitched to the leaves that precede that chunk's first
+    ride (number 0), over at most two rows per chunk.
     """
     paths = ["_T", "_D", "character.accountId", "vehicle.vehicleId", "rideDistance"]
-    ev = events(raw_telemetry, paths)
-    kind = F.when(F.col("_T") == LOG_VEHICLE_RIDE.event_type, F.lit(0)).when(
-        F.col("_T") == LOG_VEHICLE_LEAVE.event_type, F.lit(1)
-    )
+    ev = events(raw_telemetry, paths, types=[LOG_VEHICLE_RIDE.event_type, LOG_VEHICLE_LEAVE.event_type])
     timeline = ev.select(
         "match_id",
         F.col("character.accountId").alias("account_id"),
         F.col("vehicle.vehicleId").alias("vehicle_id"),
         utc_instant(F.col("_D")).alias("time"),
-        kind.alias("kind"),
+        F.when(F.col("_T") == LOG_VEHICLE_RIDE.event_type, F.lit(0)).otherwise(F.lit(1)).alias("kind"),
         "seq",
         F.col("rideDistance").alias("ride_distance"),
     ).where(
-        F.col("kind").isNotNull()
-        & F.col("time").isNotNull()
-        & F.col("account_id").isNotNull()
-        & F.col("vehicle_id").isNotNull()
+        F.col("time").isNotNull() & F.col("account_id").isNotNull() & F.col("vehicle_id").isNotNull()
     ).withColumn("chunk", F.floor(F.unix_seconds(F.col("time")) / F.lit(chunk_seconds)))
     rider = ["match_id", "account_id", "vehicle_id"]
     is_ride = F.col("kind") == 0
-    in_chunk = Window.partitionBy(*rider, "chunk").orderBy("time", "kind", "seq").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    local = timeline.withColumn("local_rides", F.sum(is_ride.cast("int")).over(in_chunk))
-    per_chunk = timeline.groupBy(*rider, "chunk").agg(F.count_if(is_ride).alias("rides"))
-    earlier = Window.partitionBy(*rider).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *rider, "chunk", F.coalesce(F.sum("rides").over(earlier), F.lit(0)).alias("rides_before")
-    )
-    numbered = (
-        local.join(offsets, [*rider, "chunk"])
-        .withColumn("ride_no", F.col("rides_before") + F.col("local_rides"))
-        .where(F.col("ride_no") > 0)
+    chunk = Window.partitionBy(*rider, "chunk")
+    so_far = chunk.orderBy("time", "kind", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = timeline.withColumn("ride_no", F.sum(is_ride.cast("int")).over(so_far)).withColumn(
+        "rides", F.sum(is_ride.cast("int")).over(chunk)
     )
-    trips = numbered.groupBy(*rider, "ride_no").agg(
+    trips = numbered.groupBy(*rider, "chunk", "ride_no").agg(
+        F.first("rides").alias("rides"),
         F.max(F.when(is_ride, F.col("time"))).alias("ride_time"),
         F.min_by(
             F.when(~is_ride, F.struct("time", "ride_distance")),
             F.when(~is_ride, F.struct("time", "seq")),
         ).alias("leave"),
     )
+    inner = F.when((F.col("ride_no") > 0) & (F.col("ride_no") < F.col("rides")), F.col("chunk"))
+    stitch = Window.partitionBy(*rider, inner).orderBy("chunk", "ride_no")
+    later_leave = F.when(F.lead("ride_no").over(stitch) == 0, F.lead("leave").over(stitch))
+    trips = trips.withColumn("leave", F.coalesce("leave", later_leave)).where(F.col("ride_no") > 0)
     return trips.select(
         *rider,
         "ride_time",

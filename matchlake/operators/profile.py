@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.sketch import SHAPES_SCHEMA, payload_shapes, sketch_column
+from matchlake.session import new_workspace
 
 
 def json_structure(match_docs: DataFrame, all_elements: bool = False) -> DataFrame:
@@ -36,11 +37,13 @@ def schema_drift(raw_telemetry: DataFrame) -> DataFrame:
     batch carries the shape's leaf list. Redeliveries are dropped on the
     narrow (match_id, seq, event_type, shape) rows, events are counted per
     (event type, shape), and the small table of distinct shapes expands the
-    counts to leaf paths.
+    counts to leaf paths. The reduced rows are stored, because both steps read
+    them and the payloads should be sketched once.
     """
-    rows = raw_telemetry.select("match_id", "seq", "payload").mapInPandas(
-        payload_shapes, SHAPES_SCHEMA
-    )
+    spark = raw_telemetry.sparkSession
+    path = new_workspace(spark, "payload-shapes")
+    raw_telemetry.select("match_id", "seq", "payload").mapInPandas(payload_shapes, SHAPES_SCHEMA).write.parquet(path)
+    rows = spark.read.schema(SHAPES_SCHEMA).parquet(path)
     per_event = (
         rows.where("is_event")
         .groupBy("match_id", "seq")

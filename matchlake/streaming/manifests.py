@@ -1,10 +1,11 @@
 """Match API responses as a stream, keeping the staged manifest table upserted.
 
 Every usable response (status 200, a JSON object with a data object) becomes
-a manifest staged with ``extracted_at`` = its fetch time. Each micro-batch
-merges its staged rows into the snapshot table: per match id the row with
-the latest ``extracted_at`` wins (then the greatest raw manifest text),
-whichever batch it arrived in, so a replayed batch yields the same table.
+a manifest staged with ``extracted_at`` = its fetch time. A micro-batch writes
+only its own staged rows; readers merge them with the initial table: per match
+id the row with the latest ``extracted_at`` wins (then the greatest raw
+manifest text), whichever batch it arrived in, so a replayed batch yields the
+same table.
 Rejected manifests are quarantined per batch with their reason.
 """
 
@@ -18,7 +19,7 @@ from matchlake.functions.columns import utc_date, utc_instant
 from matchlake.operators import matches as m
 from matchlake.sinks.snapshots import SnapshotTable
 from matchlake.sources.documents import usable_matches
-from matchlake.streaming.telemetry import stream_source_path, write_batch
+from matchlake.streaming.telemetry import read_batches, stream_source_path, write_batch
 
 
 def validated_responses(responses: DataFrame) -> DataFrame:
@@ -60,8 +61,7 @@ def staged_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_latest(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Keep, per match id, the row with the latest extracted_at (then greatest raw manifest)."""
     cols = schemas.STAGED_MANIFEST_SCHEMA.fieldNames()
-    incoming = staged.withColumn("ingested_at", F.current_timestamp()).select(*cols)
-    both = target.select(*cols).unionByName(incoming)
+    both = target.select(*cols).unionByName(staged.select(*cols))
     others = [c for c in cols if c != "match_id"]
     return (
         both.groupBy("match_id")
@@ -71,8 +71,7 @@ def merge_latest(target: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 class ManifestBatchWriter:
-    def __init__(self, table: SnapshotTable, root: str):
-        self.table = table
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
@@ -81,11 +80,18 @@ class ManifestBatchWriter:
         try:
             staged, rejected = split_validated(validated)
             write_batch(rejected, f"{self.root}/_rejected", batch_id)
-            self.table.commit(merge_latest(self.table.read(), staged))
+            write_batch(staged.withColumn("ingested_at", F.current_timestamp()), f"{self.root}/staged", batch_id)
         finally:
             validated.unpersist()
 
 
+def staged_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """The staged table: the initial rows merged with those of every batch so far."""
+    root = root.rstrip("/")
+    table = SnapshotTable(spark, f"{root}/manifest_stage", schemas.STAGED_MANIFEST_SCHEMA)
+    return merge_latest(table.read(), read_batches(spark, f"{root}/staged", schemas.STAGED_MANIFEST_SCHEMA))
+
+
 def run_manifest_stream(
     spark: SparkSession,
     source: str,
@@ -95,17 +101,16 @@ def run_manifest_stream(
 ) -> DataFrame:
     """Consume all available responses (resuming from the checkpoint); return the staged table."""
     root = root.rstrip("/")
-    table = SnapshotTable(spark, f"{root}/manifest_stage", schemas.STAGED_MANIFEST_SCHEMA)
-    table.create_if_absent(initial_stage)
+    SnapshotTable(spark, f"{root}/manifest_stage", schemas.STAGED_MANIFEST_SCHEMA).create_if_absent(initial_stage)
     reader = spark.readStream.schema(schemas.MATCH_DOCS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     responses = reader.parquet(stream_source_path(source))
     query = (
-        responses.writeStream.foreachBatch(ManifestBatchWriter(table, root))
+        responses.writeStream.foreachBatch(ManifestBatchWriter(root))
         .option("checkpointLocation", f"{root}/_checkpoints/manifests")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    return staged_manifests(spark, root)

@@ -172,7 +172,7 @@ def run_to_end(
         query.awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException:
@@ -180,22 +180,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def stored_kill_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root.rstrip('/')}/kill_feed", KILL_FEED_SCHEMA)
+    return read_batches(spark, f"{root.rstrip('/')}/kill_feed", KILL_FEED_SCHEMA)
 
 
 def stored_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    partial = _read(spark, f"{root.rstrip('/')}/hourly_counts", HOURLY_SCHEMA)
+    partial = read_batches(spark, f"{root.rstrip('/')}/hourly_counts", HOURLY_SCHEMA)
     return partial.groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
 
 
 def stored_silver_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored per match with events and per dataset, zeros included."""
     root = root.rstrip("/")
-    matches = _read(spark, f"{root}/_matches", T.StructType([T.StructField("match_id", T.StringType())])).distinct()
+    matches = read_batches(spark, f"{root}/_matches", T.StructType([T.StructField("match_id", T.StringType())])).distinct()
     counted = None
     for dataset in SILVER_DATASETS:
         part = (
-            _read(spark, f"{root}/{dataset.name}", dataset.silver_schema())
+            read_batches(spark, f"{root}/{dataset.name}", dataset.silver_schema())
             .groupBy("match_id")
             .agg(F.count("*").alias("row_count"))
             .withColumn("dataset", F.lit(dataset.name))

@@ -1,12 +1,13 @@
 """Streaming jobs: restarts resume without loss or duplication; late and redelivered rows."""
 
+import datetime as dt
+import json
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from matchlake import jobs
-from matchlake.sources import tables
+from matchlake import jobs, schemas
 from matchlake.streaming import manifests as stream_manifests
 from matchlake.streaming import telemetry as stream_telemetry
 
@@ -57,18 +58,32 @@ def test_replayed_batch_overwrites_its_own_partition(spark, tables_root):
     assert spark.read.parquet(f"{root}/out").count() == 2
 
 
-def test_manifest_stream_latest_fetch_wins(spark, tables_root):
-    tables_dir = f"{tables_root}/odd"
-    got = jobs.stream_manifest_upsert(spark, tables_dir)
-    staged = tables.read_manifest_stage(spark, tables_dir)
-    responses = tables.read_match_docs(spark, tables_dir)
-    new_rows, _ = stream_manifests.staged_from_responses(responses)
-    cols = [c for c in staged.columns if c != "ingested_at"]
-    both = staged.select(*cols).unionByName(new_rows.select(*cols))
-    expected = (
-        both.groupBy("match_id")
-        .agg(F.max_by(F.struct(*cols[1:]), F.struct("extracted_at", "raw_manifest")).alias("r"))
-        .select("match_id", "r.*")
+def test_manifest_stream_latest_fetch_wins(spark):
+    """The latest usable fetch of a match wins, whichever batch brings it. All responses are made up."""
+    root = tempfile.mkdtemp(prefix="manifests-")
+
+    def body(match_id, map_name):
+        asset = {"type": "asset", "id": "a", "attributes": {"name": "telemetry", "URL": f"https://t.example/{match_id}"}}
+        attributes = {"createdAt": "2026-03-01T00:00:00Z", "gameMode": "duo", "mapName": map_name}
+        data = {"type": "match", "id": match_id, "attributes": attributes}
+        data["relationships"] = {"assets": {"data": [{"type": "asset", "id": "a"}]}}
+        return json.dumps({"data": data, "included": [asset]})
+
+    def hour(h):
+        return dt.datetime(2026, 3, 2, h)
+
+    batches = [
+        [("r1", "x", 200, body("x", "new"), 5), ("r2", "y", 200, body("y", "old"), 1)],
+        [("r3", "x", 200, body("x", "late delivery"), 3), ("r4", "y", 200, body("y", "new"), 4), ("r5", "y", 500, None, 6)],
+    ]
+    for batch in batches:
+        rows = [(r, m, "s", status, text, hour(h)) for r, m, status, text, h in batch]
+        frame = spark.createDataFrame(rows, "request_id string, match_id string, shard string, status int, body string, fetched_at timestamp")
+        frame.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MATCH_DOCS_SCHEMA]).coalesce(1).write.mode("append").parquet(f"{root}/source")
+    initial = spark.createDataFrame([("z",)], "match_id string").select(
+        *[(F.col("match_id") if f.name == "match_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.STAGED_MANIFEST_SCHEMA]
     )
-    assert _rows(got.select(*cols)) == _rows(expected.select(*cols))
-    assert got.count() == got.select("match_id").distinct().count()
+    got = stream_manifests.run_manifest_stream(spark, f"{root}/source", initial, f"{root}/out", max_files_per_trigger=1)
+    assert {(r.match_id, r.map_name) for r in got.collect()} == {("x", "new"), ("y", "new"), ("z", None)}
+    # Each batch wrote one row per usable response of its own.
+    assert spark.read.parquet(f"{root}/out/staged").groupBy("batch_id").count().select("count").collect() == [(2,), (2,)]
