@@ -23,6 +23,8 @@ class SilverDataset:
     # Warehouse: True when ingested_at is the load time appended at the end,
     # False when the silver ``ingested_at`` column already holds the event time text.
     load_time_ingested_at: bool = False
+    # Named transforms the warehouse load applies, in order.
+    transforms: tuple[str, ...] = ("normalize_zone",)
 
     @property
     def paths(self) -> list[str]:

@@ -10,6 +10,7 @@ rerun gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +185,14 @@ def match_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_ops.match_participants(_current(spark, tables_dir))
 
 
+def participant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.participant_stats(tables.read_match_docs(spark, tables_dir))
+
+
+def match_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage_ops.match_duration_check(tables.read_match_docs(spark, tables_dir), _telemetry(spark, tables_dir))
+
+
 def match_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_ops.match_rosters(_current(spark, tables_dir))
 
@@ -421,6 +430,34 @@ def run_warehouse(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DE
     return warehouse_plan.load_report(spark, first, second)
 
 
+PICKUP_COLUMNS = (
+    "match_id",
+    "ingest_date",
+    "ingested_at",
+    "character_name",
+    "location_x",
+    "location_y",
+    "location_z",
+    "zone",
+    "category",
+    "sub_category",
+)
+
+
+def load_configured_dataset(
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    dataset: str = "log_item_pickup",
+    transforms: Sequence[str] = ("normalize_zone",),
+    columns: Sequence[str] = PICKUP_COLUMNS,
+) -> DataFrame:
+    """One silver dataset loaded into an empty warehouse table, with the transforms and columns configured for it."""
+    path = f"{new_workspace(spark, 'configured-load')}/{dataset}"
+    rows = silver_ops.silver_dataset(_telemetry(spark, tables_dir), dataset)
+    return warehouse_plan.load_configured(spark, rows, path, dataset, run_ts, transforms, columns)
+
+
 def append_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Conformed player positions appended twice to an empty table with skip-loaded on."""
     path = f"{new_workspace(spark, 'append-rows')}/player_positions"

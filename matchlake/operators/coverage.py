@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.columns import rows_where
+from matchlake.functions.columns import nan_to_null, rows_where, seconds_between, utc_instant
 from matchlake.operators import matches as m
 from matchlake.sources.documents import current_match_documents, decode
+from matchlake.sources.telemetry import events
 
 
 def landed_match_ids(raw_telemetry: DataFrame) -> DataFrame:
@@ -66,3 +67,20 @@ def pending_matches(match_docs: DataFrame, raw_telemetry: DataFrame) -> DataFram
         .groupBy("match_id")
         .agg(F.min("telemetry_url").alias("telemetry_url"))
     )
+
+
+def match_duration_check(match_docs: DataFrame, raw_telemetry: DataFrame, slack_seconds: float = 60.0) -> DataFrame:
+    """Per match with a current document: its duration against the time its telemetry spans.
+
+    ``cut_short`` marks matches whose telemetry spans less than the duration by
+    more than ``slack_seconds``; NULL when either time is unknown.
+    """
+    current = current_match_documents(match_docs, schemas.MATCH_DURATION_SCHEMA)
+    durations = current.select(
+        F.col("requested_id").alias("match_id"), nan_to_null(F.col("doc.data.attributes.duration")).alias("duration_seconds")
+    )
+    timed = events(raw_telemetry, ["_D"]).select("match_id", utc_instant(F.col("_D")).alias("time"))
+    spans = timed.groupBy("match_id").agg(seconds_between(F.max("time"), F.min("time")).alias("span_seconds"))
+    return durations.join(spans, "match_id", "left").withColumn(
+        "cut_short", F.col("span_seconds") < F.col("duration_seconds") - F.lit(slack_seconds)
+    )

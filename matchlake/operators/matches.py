@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake import schemas
 from matchlake.functions.columns import (
     ingest_date_of,
     iso_utc_text,
@@ -122,6 +123,32 @@ def match_participants(current: DataFrame) -> DataFrame:
     )
 
 
+def participant_stats(match_docs: DataFrame) -> DataFrame:
+    """One row per participant and statistic of the current documents, known in advance or not.
+
+    Numbers come as ``number_value``; strings, booleans and the JSON text of
+    nested values as ``text_value``; a JSON null has neither.
+    """
+    current = current_match_documents(match_docs, schemas.MATCH_STATS_SCHEMA)
+    listed = current.select(F.col("doc.data.id").alias("match_id"), F.posexplode("doc.included").alias("pos", "item"))
+    stats = listed.where(F.col("item.type") == "participant").select(
+        "match_id", "pos", F.col("item.id").alias("participant_id"), F.explode("item.attributes.stats").alias("stat", "value")
+    )
+    kind = F.schema_of_variant("value")
+    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    text = F.when(kind == "STRING", F.try_variant_get("value", "$", "string")).when(
+        ~is_number & (kind != "VOID"), F.to_json("value")
+    )
+    return stats.select(
+        "match_id",
+        "pos",
+        "participant_id",
+        "stat",
+        F.when(is_number, F.try_variant_get("value", "$", "double")).alias("number_value"),
+        text.alias("text_value"),
+    )
+
+
 def match_rosters(current: DataFrame) -> DataFrame:
     """Rosters with rank, team, win flag (text) and member references in document order."""
     return _of_type(current, "roster").select(
@@ -345,7 +372,3 @@ def roster_members(current: DataFrame) -> DataFrame:
         "player_name",
         "player_id",
     )
-
-
-def current_documents(match_docs: DataFrame) -> DataFrame:
-    return current_match_documents(match_docs)

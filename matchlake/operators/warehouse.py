@@ -10,7 +10,7 @@ whole conversion is one projection of built-in expressions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,12 @@ def register_transform(name: str):
     return wrap
 
 
-def apply_transforms(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+def apply_transforms(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Apply named transforms in order; an unknown name is an error."""
+    unknown = [name for name in names if name not in TRANSFORMS]
+    if unknown:
+        raise KeyError(f"unknown transform: {', '.join(unknown)}")
     for name in names:
-        if name not in TRANSFORMS:
-            raise KeyError(f"unknown transform: {name}")
         df = df.transform(TRANSFORMS[name])
     return df
 
@@ -78,20 +79,32 @@ def _conformed_columns(dataset: SilverDataset) -> list[tuple[str, T.DataType]]:
     return out
 
 
-def conform(silver_rows: DataFrame, dataset: SilverDataset | str, run_ts: dt.datetime) -> DataFrame:
-    """Silver rows of one dataset -> warehouse rows, in the table's column order."""
+def with_lineage(silver_rows: DataFrame, dataset: SilverDataset, run_ts: dt.datetime) -> DataFrame:
+    """Silver rows with ``match_id``, ``ingest_date`` and a typed ``ingested_at``; NaN becomes NULL."""
+    loaded_at = timestamp_literal(run_ts) if dataset.load_time_ingested_at else utc_instant(F.col("ingested_at"))
+    exprs: list[Column] = [F.lit(ingest_date_of(run_ts)).alias("ingest_date"), loaded_at.alias("ingested_at")]
+    for field in dataset.silver_schema():
+        if field.name != "ingested_at":
+            value = F.col(field.name)
+            exprs.append((nan_to_null(value) if isinstance(field.dataType, T.DoubleType) else value).alias(field.name))
+    return silver_rows.select(*exprs)
+
+
+def conform(
+    silver_rows: DataFrame,
+    dataset: SilverDataset | str,
+    run_ts: dt.datetime,
+    transforms: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Silver rows of one dataset -> warehouse rows.
+
+    Applies the named transforms in order, then keeps the listed columns in
+    their order; both default to the dataset's own.
+    """
     if isinstance(dataset, str):
         dataset = BY_NAME[dataset]
-    types = dict(_conformed_columns(dataset))
-    exprs: list[Column] = [F.col("match_id"), F.lit(ingest_date_of(run_ts)).alias("ingest_date")]
-    for name, dtype in _conformed_columns(dataset):
-        if name == "ingested_at":
-            value = timestamp_literal(run_ts) if dataset.load_time_ingested_at else utc_instant(F.col("ingested_at"))
-        elif name in dataset.zone_columns:
-            value = zone_text(F.col(name))
-        elif isinstance(types[name], (T.DoubleType, T.FloatType)):
-            value = nan_to_null(F.col(name))
-        else:
-            value = F.col(name)
-        exprs.append(value.cast(dtype).alias(name))
-    return silver_rows.select(*exprs)
+    rows = apply_transforms(
+        with_lineage(silver_rows, dataset, run_ts), dataset.transforms if transforms is None else transforms
+    )
+    return rows.select(*(warehouse_schema(dataset).fieldNames() if columns is None else columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,26 @@ def load_dataset(
     return append_rows(spark, conform(silver_rows, d, run_ts), path, schema, skip_loaded=False)
 
 
+def load_configured(
+    spark: SparkSession,
+    silver_rows: DataFrame,
+    path: str,
+    dataset: str,
+    run_ts: dt.datetime,
+    transforms: Sequence[str],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Append silver rows to the table at ``path`` as a configuration says; returns the table.
+
+    The configuration names transforms (see ``register_transform``), applied in
+    order, and the columns to keep. An unknown name is an error before anything
+    is written. The table is created with the rows' column types if absent.
+    """
+    rows = conform(silver_rows, dataset, run_ts, transforms, columns)
+    append_rows(spark, rows, path, rows.schema)
+    return read_table(spark, path, rows.schema)
+
+
 def run_warehouse(spark: SparkSession, silver_root: str, warehouse_root: str, run_ts: dt.datetime) -> dict[str, int]:
     """Check every source, then load each dataset, skipping matches already loaded.
 

@@ -192,6 +192,19 @@ MATCH_DOC_SCHEMA = _struct(
     ("included", T.ArrayType(INCLUDED_ITEM)),
 )
 
+# Match response with every statistic of its participants, whatever their keys.
+MATCH_STATS_SCHEMA = _struct(
+    ("data", _struct(("id", S))),
+    (
+        "included",
+        T.ArrayType(
+            _struct(("type", S), ("id", S), ("attributes", _struct(("stats", T.MapType(S, T.VariantType())))))
+        ),
+    ),
+)
+
+MATCH_DURATION_SCHEMA = _struct(("data", _struct(("attributes", _struct(("duration", D))))))
+
 NAMED_ID = T.ArrayType(_struct(("id", L), ("name", S)))
 
 GAME_CATALOG_SCHEMA = _struct(

@@ -67,9 +67,9 @@ def usable_samples(sample_docs: DataFrame) -> DataFrame:
     return rows_where(d, F.col("is_object"), ["sample_id", "shard", "fetched_at", "doc"])
 
 
-def usable_matches(match_docs: DataFrame) -> DataFrame:
+def usable_matches(match_docs: DataFrame, schema: T.StructType = schemas.MATCH_DOC_SCHEMA) -> DataFrame:
     """Match responses with status 200 whose body is a JSON object holding a data object."""
-    d = decode(match_docs.where(F.col("status") == 200), schemas.MATCH_DOC_SCHEMA)
+    d = decode(match_docs.where(F.col("status") == 200), schema)
     return rows_where(
         d,
         F.col("is_object") & F.col("doc.data").isNotNull(),
@@ -77,12 +77,13 @@ def usable_matches(match_docs: DataFrame) -> DataFrame:
     )
 
 
-def current_match_documents(match_docs: DataFrame) -> DataFrame:
+def current_match_documents(match_docs: DataFrame, schema: T.StructType = schemas.MATCH_DOC_SCHEMA) -> DataFrame:
     """The latest usable fetch per requested match id (ties: larger request_id).
 
     Columns: ``requested_id``, ``request_id``, ``shard``, ``fetched_at``, ``doc``.
+    ``schema`` names the fields of ``doc`` to read, ``data`` among them.
     """
-    usable = usable_matches(match_docs)
+    usable = usable_matches(match_docs, schema)
     order = F.struct("fetched_at", "request_id")
     best = usable.groupBy("match_id").agg(
         F.max_by(F.struct("request_id", "shard", "fetched_at", "doc"), order).alias("best")

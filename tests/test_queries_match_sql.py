@@ -48,6 +48,8 @@ DOCUMENT_QUERIES = [
     "match_asset_refs",
     "match_included",
     "match_participants",
+    "participant_stats",
+    "match_duration_check",
     "match_rosters",
     "match_assets",
     "telemetry_url",
