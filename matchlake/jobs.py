@@ -33,6 +33,7 @@ from matchlake.operators import warehouse as wh_ops
 from matchlake.plans import bronze as bronze_plan
 from matchlake.plans import catalog as catalog_plan
 from matchlake.plans import explore as explore_plan
+from matchlake.plans import flow as flow_plan
 from matchlake.plans import silver as silver_plan
 from matchlake.plans import warehouse as warehouse_plan
 from matchlake.session import new_workspace
@@ -317,6 +318,14 @@ def circle_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.circle_final(_telemetry(spark, tables_dir))
 
 
+def circle_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_ops.circle_exposure(_telemetry(spark, tables_dir))
+
+
+def player_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.player_strength(_telemetry(spark, tables_dir))
+
+
 def approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.approx_daily_players(_telemetry(spark, tables_dir))
 
@@ -367,6 +376,10 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.schema_drift(_telemetry(spark, tables_dir))
 
 
+def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile_ops.silver_profile(_telemetry(spark, tables_dir))
+
+
 def flatten_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape_ops.flatten_telemetry(_telemetry(spark, tables_dir))
 
@@ -430,6 +443,19 @@ def run_warehouse(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DE
     return warehouse_plan.load_report(spark, first, second)
 
 
+def run_match_flow(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every sampled match from its manifest over silver to the warehouse, with how far it got."""
+    return flow_plan.run_match_flow(
+        spark,
+        tables.read_sample_docs(spark, tables_dir),
+        tables.read_match_docs(spark, tables_dir),
+        tables.read_manifest_stage(spark, tables_dir),
+        _telemetry(spark, tables_dir),
+        new_workspace(spark, "match-flow"),
+        run_ts,
+    )
+
+
 PICKUP_COLUMNS = (
     "match_id",
     "ingest_date",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import seconds_between, utc_instant
 from matchlake.operators.silver import KILL_PATHS, kill_feed_from_events
+from matchlake.session import checkpoint_root
 from matchlake.sources.telemetry import events
 
 _KILL = "LogPlayerKill"
@@ -266,3 +267,56 @@ def team_placements(members: DataFrame, raw_telemetry: DataFrame) -> DataFrame:
         F.count("death_time").alias("members_killed"),
         F.max("death_time").alias("last_death_time"),
     )
+
+
+# Passes over the kill graph between two checkpoints of the scores.
+STRENGTH_PASSES = 4
+
+
+def player_strength(raw_telemetry: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
+    """Rate players over all matches: killing a strong player counts for more than killing a weak one.
+
+    A player's score is ``1 - damping`` plus ``damping`` times the scores of the
+    players they killed, each shared out among that player's killers by kills.
+    Kills without a killer or victim, or of oneself, don't count. Kills are first
+    reduced to one row per (killer, victim); every pass is one join and one
+    aggregation over these. Passes go on until no score moves by more than
+    ``tolerance * (1 - damping)``, which bounds every score's relative error by
+    ``tolerance``.
+    """
+    checkpoint_root(raw_telemetry.sparkSession)
+    ev = events(raw_telemetry, ["_T", "killer.accountId", "victim.accountId"], types=[_KILL])
+    pairs = (
+        ev.where("killer.accountId != victim.accountId")
+        .groupBy(F.col("killer.accountId").alias("winner"), F.col("victim.accountId").alias("loser"))
+        .agg(F.count("*").alias("n"))
+        .checkpoint()
+    )
+    roles = pairs.select(F.col("winner").alias("account_id"), F.col("n").alias("kills"), F.lit(0).alias("deaths")).unionByName(
+        pairs.select(F.col("loser").alias("account_id"), F.lit(0).alias("kills"), F.col("n").alias("deaths"))
+    )
+    players = roles.groupBy("account_id").agg(F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths")).checkpoint()
+    # A link of every player to themselves, worth nothing, keeps players without kills and carries the score before.
+    own = players.select(F.col("account_id").alias("winner"), F.col("account_id").alias("loser"), F.lit(0.0).alias("share"))
+    links = (
+        pairs.join(players, F.col("loser") == F.col("account_id"))
+        .select("winner", "loser", (F.col("n") / F.col("deaths")).alias("share"))
+        .unionByName(own)
+        .checkpoint()
+    )
+    scores = players.select("account_id", F.lit(1.0).alias("score"))
+    moved = float("inf")
+    while moved > tolerance * (1 - damping):
+        for _ in range(STRENGTH_PASSES):
+            scores = (
+                links.join(scores, F.col("loser") == F.col("account_id"))
+                .groupBy("winner")
+                .agg(
+                    (F.lit(1 - damping) + F.lit(damping) * F.sum(F.col("share") * F.col("score"))).alias("score"),
+                    F.max(F.when(F.col("winner") == F.col("loser"), F.col("score"))).alias("before"),
+                )
+                .withColumnRenamed("winner", "account_id")
+            )
+        scores = scores.checkpoint()
+        moved = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+    return players.join(scores, "account_id").select("account_id", "kills", "deaths", "score")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.datasets import GAME_STATE, LOG_VEHICLE_LEAVE, LOG_VEHICLE_RIDE
 from matchlake.functions.columns import seconds_between, utc_date, utc_instant
 from matchlake.operators.events import ACCOUNT_PATHS
+from matchlake.session import checkpoint_root
 from matchlake.sources.telemetry import events
 
 # Width, in seconds of match time, of the chunks a player's positions are split into.
@@ -163,6 +164,69 @@ def circle_final(raw_telemetry: DataFrame) -> DataFrame:
     )
 
 
+# Width, in seconds of match time, of the chunks in which positions meet the circles of their match.
+CIRCLE_CHUNK_SECONDS = 60.0
+
+
+def circle_exposure(raw_telemetry: DataFrame, chunk_seconds: float = CIRCLE_CHUNK_SECONDS) -> DataFrame:
+    """Per (match_id, account_id): positions outside the safety circle in force at their time, and the first of them.
+
+    Positions and circles form one timeline per match, walked in fixed chunks
+    of match time so that no match has to fit in one task. A position before
+    its chunk's first circle takes the last circle of the chunks before, from a
+    summary of one row per chunk. The narrow timeline is checkpointed, as the
+    walk and the summary both read it.
+    """
+    ev = events(
+        raw_telemetry,
+        [
+            "_T",
+            "elapsedTime",
+            "character.accountId",
+            "character.location",
+            "gameState.elapsedTime",
+            "gameState.safetyZonePosition",
+            "gameState.safetyZoneRadius",
+        ],
+        types=["LogPlayerPosition", GAME_STATE.event_type],
+    )
+    is_circle = F.col("_T") == GAME_STATE.event_type
+
+    def either(circle: str, position: str) -> Column:
+        return F.when(is_circle, F.col(circle)).otherwise(F.col(position))
+
+    timeline = ev.select(
+        "match_id",
+        "seq",
+        F.when(~is_circle, F.col("character.accountId")).alias("account_id"),
+        either("gameState.elapsedTime", "elapsedTime").alias("t"),
+        either("gameState.safetyZonePosition.x", "character.location.x").alias("x"),
+        either("gameState.safetyZonePosition.y", "character.location.y").alias("y"),
+        F.when(is_circle, F.col("gameState.safetyZoneRadius")).alias("radius"),
+    ).where("t IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND (account_id IS NOT NULL OR radius IS NOT NULL)")
+    checkpoint_root(raw_telemetry.sparkSession)
+    timeline = timeline.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds))).checkpoint()
+
+    circle = F.when(F.col("radius").isNotNull(), F.struct("x", "y", "radius"))
+    # Circles come before positions of the same time.
+    so_far = Window.partitionBy("match_id", "chunk").orderBy("t", F.col("radius").isNull(), "seq")
+    walked = timeline.withColumn("circle", F.last(circle, ignorenulls=True).over(so_far)).where("account_id IS NOT NULL")
+    last_of_chunk = timeline.groupBy("match_id", "chunk").agg(
+        F.max_by(circle, F.when(F.col("radius").isNotNull(), F.struct("t", "seq"))).alias("last")
+    )
+    before = Window.partitionBy("match_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_chunk.select("match_id", "chunk", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    judged = walked.join(carried, ["match_id", "chunk"], "left").withColumn("circle", F.coalesce("circle", "carried"))
+    distance = F.sqrt(F.pow(F.col("x") - F.col("circle.x"), 2) + F.pow(F.col("y") - F.col("circle.y"), 2))
+    outside = distance > F.col("circle.radius")
+    return judged.groupBy("match_id", "account_id").agg(
+        F.count("*").alias("positions"),
+        F.count("circle").alias("judged"),
+        F.count_if(outside).alias("outside"),
+        F.min(F.when(outside, F.col("t"))).alias("first_outside"),
+    )
+
+
 def approx_daily_players(raw_telemetry: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active account ids per UTC day of event time.
 

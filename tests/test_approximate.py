@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from matchlake import jobs
+from matchlake.datasets import SILVER_DATASETS
+from matchlake.operators import sql
 
 from .oracle import duckdb_rows
 
@@ -61,3 +64,43 @@ def test_damage_quantiles_within_one_percent_of_rank(spark, tables_root, folder)
             slack = max(1, math.ceil(0.01 * n))
             lo, hi = vals[max(0, target - 1 - slack)], vals[min(n - 1, target - 1 + slack)]
             assert lo <= got[cat][col] <= hi, (cat, col, got[cat][col], lo, hi)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_player_strength_solves_its_equations(spark, tables_root, folder):
+    tables_dir = f"{tables_root}/{folder}"
+    kills_sql = EVENTS + """
+    , kills AS (SELECT j->>'$.killer.accountId' AS winner, j->>'$.victim.accountId' AS loser FROM events WHERE j->>'$._T' = 'LogPlayerKill')
+    SELECT winner, loser, count(*) FROM kills WHERE winner <> loser GROUP BY winner, loser
+    """
+    _, pairs = duckdb_rows(kills_sql, tables_dir)
+    names = sorted({name for winner, loser, _ in pairs for name in (winner, loser)})
+    at = {name: i for i, name in enumerate(names)}
+    kills = np.zeros((len(names), len(names)))
+    for winner, loser, n in pairs:
+        kills[at[winner], at[loser]] = n
+    deaths = kills.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * kills / np.maximum(deaths, 1), np.full(len(names), 0.15))
+    got = {r.account_id: r for r in jobs.player_strength(spark, tables_dir).collect()}
+    assert sorted(got) == names
+    for name, i in at.items():
+        assert (got[name].kills, got[name].deaths) == (kills[i].sum(), deaths[i])
+        assert got[name].score == pytest.approx(exact[i], rel=0.001)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_profile_matches_each_dataset(spark, tables_root, folder):
+    tables_dir = f"{tables_root}/{folder}"
+    got = {(r.dataset, r.column_name): r for r in jobs.silver_profile(spark, tables_dir).collect()}
+    expected = 0
+    for dataset in SILVER_DATASETS:
+        for field in dataset.silver_schema():
+            number = field.dataType.typeName() in ("integer", "long", "double")
+            reach = "min(c)::DOUBLE, max(c)::DOUBLE" if number else "NULL, NULL"
+            stated = f"SELECT count(*), count(*) - count(c), count(DISTINCT c), {reach} FROM (SELECT {field.name} AS c FROM ({sql.load(dataset.name)}))"
+            _, [(rows, nulls, distinct, least, most)] = duckdb_rows(stated, tables_dir)
+            found = got[dataset.name, field.name]
+            assert (found.rows, found.nulls, found.min_number, found.max_number) == (rows, nulls, least, most), field.name
+            assert found.distinct_values == pytest.approx(distinct, rel=0.1), field.name
+            expected += 1
+    assert len(got) == expected

@@ -89,6 +89,7 @@ ANALYTICS_QUERIES = [
     "zone_heatmap",
     "zone_visits",
     "circle_final",
+    "circle_exposure",
 ]
 
 
@@ -133,6 +134,7 @@ STORED_RUNS = [
     "run_bronze",
     "land_telemetry",
     "run_catalog",
+    "run_match_flow",
 ]
 
 
