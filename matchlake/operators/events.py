@@ -164,6 +164,7 @@ def landing_delay_by_day(raw_telemetry: DataFrame, threshold_seconds: float = 72
     return timed.groupBy("landing_day").agg(
         F.count("*").alias("events"),
         F.count_if(F.col("delay") > F.lit(threshold_seconds)).alias("late"),
-        F.avg("delay").alias("avg_delay_seconds"),
+        # Whole microseconds add up the same in any order.
+        (F.sum(F.round(F.col("delay") * 1_000_000).cast("decimal(20,0)")).cast("double") / F.count("*") / 1_000_000).alias("avg_delay_seconds"),
         F.max("delay").alias("max_delay_seconds"),
     )
