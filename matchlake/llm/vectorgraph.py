@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by range search on a robust-pruned flat graph.
 
 1. Equal vectors become one node with a count of copies.
-2. Nodes go to the shards of their four nearest cluster centres. Two vectors of
-   cosine 0.95 share at least one shard in more than 999 of 1000 cases.
+2. Nodes go to the shards of their nearest cluster centres, at first four. A dense
+   group attracts many centres; shards between which sampled links would be lost
+   are united, so the group stays whole however large it grows.
 3. Each shard builds a graph: every node keeps near neighbours, pruned so that
    none lies behind another, plus links back. A node's lists from all its shards
    are united.
@@ -12,7 +13,8 @@
 5. A pair is counted in the first shard it shares. Shards return a link count per
    node and its local component, never the pairs.
 
-``audit`` compares the links of sampled nodes with a scan of all vectors.
+``audit`` compares the links of sampled nodes with a scan of all vectors. If too
+many are missing, the search is repeated with twice as many shards per node.
 A shard too large for one task is split into blocks, and each pair of blocks is
 searched as a shard of its own.
 """
@@ -39,7 +41,8 @@ SHARD_ROWS, BLOCK_ROWS = 3000, 6000
 SAMPLE = 20_000
 NEAREST, RANDOM, DEGREE, ALPHA = 40, 8, 20, 1.2
 BEAM = 8
-AUDITED = 100
+# Nodes compared with a scan: those with links, and those without, where a lost link is rarer.
+AUDITED, AUDITED_ALONE = 100, 1000
 LEAST_RECALL = 0.99
 
 
@@ -60,6 +63,52 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def nearest_shards(vectors: np.ndarray, centres: np.ndarray, shard_of: np.ndarray, overlap: int) -> np.ndarray:
+    """The ``overlap`` nearest shards of every vector, nearest first; ``shard_of`` numbers the shard of each centre.
+
+    A vector in range of this one can have its nearest centre at most twice the
+    range farther away than this one's. Shards beyond that are replaced by the
+    nearest, which loses no link.
+    """
+    order = np.argsort(shard_of, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(shard_of[order]) > 0])
+    numbers, found = shard_of[order][first], []
+    for at in range(0, len(vectors), 512):
+        cosines = np.maximum.reduceat(vectors[at : at + 512] @ centres[order].T, first, axis=1)
+        near = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
+        distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(cosines, near, axis=1), 0))
+        reachable = distance - distance[:, :1] <= 2 * np.sqrt(2 - 2 * LEAST_COSINE) + 1e-9
+        found.append(numbers[np.where(reachable, near, near[:, :1])])
+    return np.concatenate(found)
+
+
+def united_shards(sample: np.ndarray, centres: np.ndarray, overlap: int) -> np.ndarray:
+    """Shard number of every centre, such that linked vectors of the sample share a shard."""
+    shard_of = np.arange(len(centres))
+    while True:
+        shards = nearest_shards(sample, centres, shard_of, overlap)
+        cut = []
+        for at in range(0, len(sample), 256):
+            a, b = np.nonzero(sample[at : at + 256] @ sample[at:].T >= LEAST_COSINE)
+            a, b = a + at, b + at
+            apart = shards[a, 0] != shards[b, 0]
+            a, b = a[apart], b[apart]
+            apart = ~_share(shards[a], shards[b])
+            cut.append(np.unique(np.stack([shards[a[apart], 0], shards[b[apart], 0]], axis=1), axis=0))
+        a, b = np.concatenate(cut).T
+        if not len(a):
+            return shard_of
+        shard_of = _smallest_reachable(len(centres), a, b)[shard_of]
+
+
+def _share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether two rows have a number in common."""
+    common = np.zeros(len(a), bool)
+    for k in range(a.shape[1]):
+        common |= (a[:, k, None] == b).any(axis=1)
+    return common
+
+
 def pruned_graph(vectors: np.ndarray) -> list[np.ndarray]:
     """Neighbours of every node: near ones, robustly pruned, and those that chose it."""
     n = len(vectors)
@@ -106,6 +155,12 @@ def search_in_range(vectors: np.ndarray, graph: list[np.ndarray], queries: np.nd
     every = np.arange(len(queries))
     target = vectors[queries]
 
+    def cosines_of(who: np.ndarray, node: np.ndarray) -> np.ndarray:
+        # In steps, since a dense group puts millions of pairs in range at once.
+        steps = range(0, len(who), 100_000)
+        parts = [np.einsum("ij,ij->i", target[who[at : at + 100_000]], vectors[node[at : at + 100_000]]) for at in steps]
+        return np.concatenate(parts) if parts else np.empty(0)
+
     def expand(who: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unseen neighbours of the nodes, as (query, node, cosine)."""
         count = degree[node]
@@ -115,7 +170,7 @@ def search_in_range(vectors: np.ndarray, graph: list[np.ndarray], queries: np.nd
         key = np.unique(who[new] * n + node[new])
         who, node = key // n, key % n
         seen[who, node] = True
-        return who, node, np.einsum("ij,ij->i", target[who], vectors[node])
+        return who, node, cosines_of(who, node)
 
     seen[every, queries] = True
     hits = [(every, queries)]
@@ -184,12 +239,13 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
         at = np.minimum(np.searchsorted(nodes, near), len(nodes) - 1)
         graph.append(at[nodes[at] == near])
     links, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for at in range(0, len(nodes), 512):
-        a, b = search_in_range(vectors, graph, np.arange(at, min(at + 512, len(nodes))), LEAST_COSINE)
+    # Other shards with a lower number; -1 and -2 never match each other.
+    lower_a, lower_b = np.where(shards < number, shards, -1), np.where(shards < number, shards, -2)
+    step = max(16, min(512, 2_000_000 // len(nodes)))
+    for at in range(0, len(nodes), step):
+        a, b = search_in_range(vectors, graph, np.arange(at, min(at + step, len(nodes))), LEAST_COSINE)
         # Count a pair in the first shard both are in, and there in the task of their two blocks.
-        common = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2)
-        first = np.where(common, shards[a], np.iinfo(np.int64).max).min(axis=1) == number
-        counted = first & (~mixed | (block[a] != block[b]))
+        counted = ~_share(lower_a[a], lower_b[b]) & (~mixed | (block[a] != block[b]))
         links += np.bincount(a[counted], copies[b[counted]], len(nodes)).astype(np.int64)
         roots = _smallest_reachable(len(nodes), np.concatenate([a, np.arange(len(nodes))]), np.concatenate([b, label]))
         label = roots
@@ -197,31 +253,51 @@ def _search(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[linked], "b": nodes[label[linked]], "links": links[linked]})
 
 
-def _in_shards(nodes: DataFrame) -> DataFrame:
-    """Nodes with the shards they belong to, one row per shard (and pair of blocks) that a node takes part in."""
+def _in_shards(nodes: DataFrame, overlap: int) -> tuple[DataFrame, bool]:
+    """Nodes with the shards they belong to, one row per shard (and pair of blocks) that a node takes part in.
+
+    Also returns whether every node is in all shards that can hold a link of it.
+    """
     total = nodes.count()
-    sample = hashed_sample(nodes.select("node", "embedding"), "node", SAMPLE).toPandas()
+    sample = unit(matrix(hashed_sample(nodes.select("node", "embedding"), "node", SAMPLE).toPandas()["embedding"]))
     count = max(1, min(len(sample), total * OVERLAP // SHARD_ROWS))
-    centres = cluster_centres(unit(matrix(sample["embedding"])), count)
-    nearest = min(OVERLAP, count)
+    centres = cluster_centres(sample, count)
+    shard_of = united_shards(sample, centres, overlap) if overlap < count else np.zeros(count, np.int64)
+    whole = overlap >= len(np.unique(shard_of))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                cosines = unit(matrix(batch["embedding"])) @ centres.T
-                yield batch.assign(shards=list(np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]))
+                yield batch.assign(shards=list(nearest_shards(unit(matrix(batch["embedding"])), centres, shard_of, overlap)))
 
     assigned = nodes.mapInPandas(assign, "node long, copies long, embedding array<float>, shards array<long>")
-    assigned = stored(assigned, "graph-shards").withColumn("shard", F.explode("shards"))
+    assigned = stored(assigned, "graph-shards").withColumn("shard", F.explode(F.array_distinct("shards")))
     sizes = assigned.groupBy("shard").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
-    return (
+    placed = (
         assigned.join(sizes, "shard")
         .withColumn("own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("pair", F.least("own", "_other").cast("bigint") * F.col("_blocks") + F.greatest("own", "_other"))
         .drop("_other", "_blocks")
     )
+    return placed, whole
+
+
+def _search_shards(nodes: DataFrame, overlap: int) -> tuple[DataFrame, bool]:
+    """Links and root of every node, searched in ``overlap`` shards each, and whether those are all that matter."""
+    placed, whole = _in_shards(nodes.select("node", "copies", "embedding"), overlap)
+    placed = stored(placed, "graph-placed")
+    built = placed.groupBy("shard", "pair").applyInPandas(_build, "node long, near array<long>")
+    united = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    found = placed.join(united, "node").groupBy("shard", "pair").applyInPandas(_search, "a long, b long, links long")
+    found = stored(found, "graph-links")
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    roots = connected_components(found.select("a", "b"))
+    known = nodes.join(counts, "node", "left").join(roots, "node", "left").select(
+        "k1", "k2", "first_id", "node", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")
+    )
+    return stored(known, "graph-known"), whole
 
 
 def near_vectors(table: DataFrame) -> DataFrame:
@@ -241,20 +317,13 @@ def near_vectors(table: DataFrame) -> DataFrame:
     nodes = stored(groups.withColumn("node", F.monotonically_increasing_id()), "graph-nodes")
     if nodes.isEmpty():
         return every.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    placed = stored(_in_shards(nodes.select("node", "copies", "embedding")), "graph-placed")
-    built = placed.groupBy("shard", "pair").applyInPandas(_build, "node long, near array<long>")
-    united = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = placed.join(united, "node").groupBy("shard", "pair").applyInPandas(_search, "a long, b long, links long")
-    found = stored(found, "graph-links")
-    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("a", "b"))
-    known = nodes.join(counts, "node", "left").join(roots, "node", "left").select(
-        "k1", "k2", "first_id", "node", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")
-    )
-    known = stored(known, "graph-known")
-    recall = audit(nodes, known)
+    overlap = OVERLAP
+    known, whole = _search_shards(nodes, overlap)
+    while (recall := audit(nodes, known)) < LEAST_RECALL and not whole:
+        overlap *= 2
+        known, whole = _search_shards(nodes, overlap)
     if recall < LEAST_RECALL:
-        warnings.warn(f"range search found {recall:.3f} of the links of {AUDITED} sampled vectors")
+        warnings.warn(f"range search found {recall:.3f} of the links of sampled vectors")
     smallest = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
     known = known.join(smallest, "root").select("k1", "k2", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     out = every.select("vec_id", *key).join(known, ["k1", "k2"], "left")
@@ -266,12 +335,14 @@ def near_vectors(table: DataFrame) -> DataFrame:
     )
 
 
-def audit(nodes: DataFrame, known: DataFrame, sample: int = AUDITED) -> float:
-    """Share of the links of ``sample`` linked nodes that were found, against a scan of all nodes."""
-    chosen = known.where("links > 0").orderBy(F.xxhash64("node")).limit(sample).select("node", "links")
-    asked = nodes.join(F.broadcast(chosen), "node").select("node", "links", "embedding").toPandas()
-    if asked.empty:
-        return 1.0
+def audit(nodes: DataFrame, known: DataFrame) -> float:
+    """Estimated share of all links that were found, from a scan of all nodes for sampled ones with and without links."""
+    sizes = known.agg(F.count_if(F.col("links") > 0), F.count_if(F.col("links") == 0), F.sum("links")).first()
+    linked, alone = (
+        known.where(rule).orderBy(F.xxhash64("node")).limit(n).select("node", "links")
+        for rule, n in (("links > 0", AUDITED), ("links = 0", AUDITED_ALONE))
+    )
+    asked = nodes.join(F.broadcast(linked.unionByName(alone)), "node").select("node", "links", "embedding").toPandas()
     queries, ids = unit(matrix(asked["embedding"])), asked["node"].to_numpy()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -280,10 +351,14 @@ def audit(nodes: DataFrame, known: DataFrame, sample: int = AUDITED) -> float:
             if len(batch):
                 near = (queries @ unit(matrix(batch["embedding"])).T >= LEAST_COSINE) & (ids[:, None] != batch["node"].to_numpy())
                 total += near @ batch["copies"].to_numpy()
-        yield pd.DataFrame({"links": [int(total.sum())]})
-
-    true = nodes.select("node", "copies", "embedding").mapInPandas(scan, "links long").agg(F.sum("links")).first()[0]
-    return float(asked["links"].sum()) / max(true, 1)
+        yield pd.DataFrame({"node": ids, "links": total})
+
+    true = nodes.select("node", "copies", "embedding").mapInPandas(scan, "node long, links long")
+    true = true.groupBy("node").agg(F.sum("links").alias("true")).toPandas()
+    asked = asked.merge(true, on="node")
+    lost = asked["true"] - asked["links"]
+    missing = sum(n * lost[rows].mean() for n, rows in zip(sizes, (asked["links"] > 0, asked["links"] == 0)) if n)
+    return float(sizes[2] / max(sizes[2] + missing, 1)) if missing > 0 else 1.0
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,33 @@ def test_links_match_all_pairs(spark, monkeypatch, block_rows):
     assert [rows[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
     assert [rows[i].component_id for i in range(len(x))] == label.tolist()
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(len(x), len(rows)))
+
+
+def test_a_large_dense_group_stays_whole(spark, monkeypatch):
+    # As many shards for 3,000 vectors as a table of 150,000 has.
+    monkeypatch.setattr(vectorgraph, "SHARD_ROWS", 60)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 64))
+    x[:1000] = x[0] + rng.normal(size=(1000, 64)) * 0.17 * np.linalg.norm(x[0]) / 8
+    x = x.astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = {r.vec_id: r for r in near_vectors(table(spark, x, [])).collect()}
+    assert links[:1000].min() > 900
+    assert [rows[i].n_links for i in range(len(x))] == links.tolist()
+    assert {rows[i].component_id for i in range(1000)} == {0}
+
+
+def test_search_widens_until_sampled_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vectorgraph, "SHARD_ROWS", 40)
+    monkeypatch.setattr(vectorgraph, "OVERLAP", 1)
+    # Too small a sample to show the links that the shards cut.
+    monkeypatch.setattr(vectorgraph, "SAMPLE", 60)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 16))
+    x[300:] = x[:300] + rng.normal(size=(300, 16)) * 0.25
+    x = x.astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    found = sum(r.n_links for r in near_vectors(table(spark, x, [])).collect())
+    assert found >= 0.99 * links.sum() > 0
