@@ -34,7 +34,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Every hex string, encoded key and token holds a run like this; few texts have one.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_=.-]{24}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Keys kept in JSON or environment strings have line breaks, and at times slashes, written with a backslash.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[rn/])++)-----END \1-----")
+ESCAPED = re.compile(r"\\+[rn]?")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_ENCODED = re.compile(r"[0-9A-Fa-f]+")
 CONSTRUCTED = 0x20
@@ -117,7 +119,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def _keys(text: str) -> list[tuple[str, int, int]]:
-    blocks = [("key", *m.span()) for m in ARMOUR.finditer(text) if is_key(unbase64(m[2]))]
+    blocks = [("key", *m.span()) for m in ARMOUR.finditer(text) if is_key(unbase64(ESCAPED.sub("", m[2])))]
     for m in ENCODED.finditer(text):
         if any(start <= m.start() < end for _, start, end in blocks):
             continue
