@@ -32,6 +32,8 @@ from matchlake.llm.storage import read_table, stored
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
+# The vocabulary's one special token; its id follows those of the merged bytes.
+TEXT_END = "<|endoftext|>"
 SHARD_PIECES = 512
 # Words whose ids a worker remembers; frequent words come early, so later ones need no room.
 KNOWN_WORDS = 500_000
@@ -51,7 +53,8 @@ class TokenIds(dict):
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        special = {TEXT_END: len(merges)}
+        self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(" " + word)
@@ -60,7 +63,9 @@ class TokenIds(dict):
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        # Looking for special tokens makes encoding slower, and few texts have one.
+        ids = self.encoding.encode(text, allowed_special="all") if TEXT_END in text else self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def of(self, text: str) -> np.ndarray:
         """Ids of a text. A space before a word always starts a token, so words can be encoded one by one."""

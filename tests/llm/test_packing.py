@@ -13,10 +13,11 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def test_every_token_lies_in_one_piece(spark):
     texts = [prose(i, 3 + 37 * i % 900) for i in range(120)]
     texts += [None, "", " ", "  two  spaces ", "a \n b\t c", "x  y", "it's <|endoftext|> é 12345!", "tail ", prose(7, 9000), texts[5], "\n\n  \n x"]
+    # Made-up texts that hold the vocabulary's special token.
+    texts[:4] = ["<|endoftext|>", "a <|endoftext|>b  <|endoftext|> ", "x<|endoftext|>\n y <|endoftext|><|endoftext|> z", "<|endoftext| > <|endoftext|>'s"]
     ids = list(range(len(texts) - 2)) + [5, None]
     rows = pack_documents(documents(spark, texts, ids), FOLDER).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     expected = sorted(([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts), key=str)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
