@@ -397,11 +397,11 @@ def run_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAU
 
 def write_silver(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     root = new_workspace(spark, "write-silver")
-    rows = silver_ops.player_positions(_telemetry(spark, tables_dir))
-    silver_store.write_dataset(rows, root, "player_positions", ingest_date_of(run_ts))
-    stored = spark.read.schema(silver_store.stored_schema(PLAYER_POSITIONS)).parquet(
-        silver_store.dataset_path(root, "player_positions")
+    raw = _telemetry(spark, tables_dir)
+    silver_store.replace_matches(
+        silver_ops.player_positions(raw), root, PLAYER_POSITIONS, ingest_date_of(run_ts), raw.select("match_id")
     )
+    stored = silver_store.scan_silver(spark, root, "player_positions")
     return stored.groupBy("ingest_date", "match_id").agg(F.count("*").alias("rows"))
 
 

@@ -27,6 +27,7 @@ def player_match_stats(raw_telemetry: DataFrame) -> DataFrame:
     ev = events(
         raw_telemetry,
         ["_T", "killer.accountId", "victim.accountId", "attacker.accountId", "damage"],
+        types=[_KILL, _ATTACK, _DAMAGE],
     )
     t = F.col("_T")
 
@@ -40,19 +41,13 @@ def player_match_stats(raw_telemetry: DataFrame) -> DataFrame:
             (F.col("damage") if taken else F.lit(None).cast("double")).alias("taken"),
         )
 
-    empty = F.array().cast("array<struct<account_id:string,kills:int,deaths:int,attacks:int,dealt:double,taken:double>>")
     roles = (
         F.when(t == _KILL, F.array(role("killer.accountId", kills=1), role("victim.accountId", deaths=1)))
         .when(t == _ATTACK, F.array(role("attacker.accountId", attacks=1)))
-        .when(
-            t == _DAMAGE,
-            F.array(role("attacker.accountId", dealt=True), role("victim.accountId", taken=True)),
-        )
-        .otherwise(empty)
+        .otherwise(F.array(role("attacker.accountId", dealt=True), role("victim.accountId", taken=True)))
     )
     contributions = (
-        ev.where(t.isin(_KILL, _ATTACK, _DAMAGE))
-        .select("match_id", F.explode(roles).alias("r"))
+        ev.select("match_id", F.explode(roles).alias("r"))
         .select("match_id", "r.*")
         .where(F.col("account_id").isNotNull())
     )
@@ -71,12 +66,12 @@ def attack_hits(raw_telemetry: DataFrame) -> DataFrame:
     Attacks and damage events share the aggregation key, so the link is a
     single grouped pass rather than a join.
     """
-    ev = events(raw_telemetry, ["_T", "attackId", "weapon.itemId", "attacker.accountId", "damage"])
+    ev = events(raw_telemetry, ["_T", "attackId", "weapon.itemId", "attacker.accountId", "damage"], types=[_ATTACK, _DAMAGE])
     t = F.col("_T")
     is_attack = t == _ATTACK
     is_damage = t == _DAMAGE
     linked = (
-        ev.where((is_attack | is_damage) & F.col("attackId").isNotNull())
+        ev.where(F.col("attackId").isNotNull())
         .groupBy("match_id", F.col("attackId").alias("attack_id"))
         .agg(
             F.count_if(is_attack).alias("attacks"),

@@ -30,11 +30,12 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object.
 
     The parser stops after the first value, so a second, cheaper pass checks
-    that nothing follows it: the text must be the only element of an array.
-    Rows the parser flagged (truncated text, a non-object, a mistyped field or
+    that nothing follows it: in an array of the text and the text's hash, the
+    hash must come second. A bracket in the text can't feign that end. Rows the parser flagged (truncated text, a non-object, a mistyped field or
     single quotes) are checked with functions that ignore the field types.
     """
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    alone = F.coalesce(F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark, F.lit(False))
     return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[schemas.CORRUPT_COLUMN].isNull(), alone)

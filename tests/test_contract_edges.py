@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.functions.columns import utc_instant
 from matchlake.operators.catalog import serialize_nested
-from matchlake.operators.silver import log_vehicle_leave
+from matchlake.operators.silver import log_vehicle_leave, player_positions
 from matchlake.plans import silver as plan
 from matchlake.sinks import landing
 from matchlake.sinks import silver as store
@@ -25,10 +25,11 @@ def rows(spark, *events):
 
 def test_only_single_json_objects_are_events(spark):
     bad = ['{"_T":"X"} trailing', "{'_T':'Y'}", '{"_T":"X"}{"_T":"X"}', '{"_T":"X"},{"_T":"X"}', "[1]", '{"_T":']
+    bad += ['{"_T":"X"}] trailing', '{"_T":"X"}]', '{"_T":"X"},5] x', '{"_T":"X"}] {"_T":"X"}']
     good = ['{"_T":"X"}', ' {"_T":"X","damage":"not a number"} ']
     raw = rows(spark, *[("m", p) for p in bad + good])
-    assert {r.seq for r in telemetry.scan_telemetry(raw).collect()} == {6, 7}
-    assert {r.seq for r in telemetry.quarantine_telemetry(raw).collect()} == set(range(6))
+    assert {r.seq for r in telemetry.scan_telemetry(raw).collect()} == {10, 11}
+    assert {r.seq for r in telemetry.quarantine_telemetry(raw).collect()} == set(range(10))
 
 
 def test_a_match_without_events_loses_its_rows_and_is_done(spark):
@@ -58,6 +59,16 @@ def test_ids_in_a_table_prune_partitions(spark):
     assert [r.match_id for r in found.collect()] == ["m3"]
 
 
+def test_many_ids_prune_partitions_at_run_time(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="pruned-")
+    plan.run_silver(spark, rows(spark, *[(f"m{i}", POSITION) for i in range(5)]), root, RUN_TS)
+    monkeypatch.setattr(store, "PRUNED_IDS", 1)
+    ids = spark.createDataFrame([("m3",), ("m4",)], "match_id string")
+    found = store.scan_silver(spark, root, "player_positions", match_ids=ids)
+    assert "dynamicpruning" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.match_id for r in found.collect()) == ["m3", "m4"]
+
+
 def test_event_type_is_filtered_before_the_shuffle(spark):
     plan_text = log_vehicle_leave(rows(spark, ("a", POSITION)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan_text.index("Window ") < plan_text.index("LogVehicleLeave", plan_text.index("Window "))
@@ -66,9 +77,25 @@ def test_event_type_is_filtered_before_the_shuffle(spark):
 
 def test_landed_payloads_come_back_unchanged(spark):
     root = tempfile.mkdtemp(prefix="landed-")
-    payloads = ["[1,2]", "{}", "]", "[[3]]"]
-    landing.land_telemetry(rows(spark, *[("a", p) for p in payloads]), root)
-    assert sorted(r.payload for r in landing.read_landed(spark, root).collect()) == sorted(payloads)
+    assert landing.read_landed(spark, f"{root}/absent").count() == 0
+    payloads = ["[1,2]", '{\n"a":\r\n 1}\n', "]", "[[3]]", "cut\n", "\n\n,x", *[str(i) for i in range(200)]]
+    landing.land_telemetry(rows(spark, *[(m, p) for m in ("a", "") for p in payloads]), root, partitions=7)
+    for size in ("128m", "100"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = landing.read_landed(spark, root).orderBy("match_id", "seq").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [(r.match_id, r.payload) for r in back] == [(m, p) for m in ("", "a") for p in payloads]
+        assert len({(r.match_id, r.seq) for r in back}) == len(back)
+
+
+def test_a_match_written_without_rows_loses_its_partition(spark):
+    root = tempfile.mkdtemp(prefix="replaced-")
+    both = spark.createDataFrame([("a",), ("",)], "match_id string")
+    for raw, left in [(rows(spark, ("a", POSITION), ("", POSITION)), {"a", ""}), (rows(spark, ("", POSITION)), {""})]:
+        store.replace_matches(player_positions(raw), root, "player_positions", "2026-04-01", both)
+        assert {r.match_id for r in store.scan_silver(spark, root, "player_positions").collect()} == left
 
 
 def test_null_names_and_date_only_text(spark):

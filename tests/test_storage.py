@@ -137,7 +137,7 @@ def test_landed_body_is_the_exact_array(spark, tables_root):
         files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
         text = "".join(open(f"{folder}/{f}", encoding="utf-8").read() for f in files)
         expected = "[" + ",".join(p for _, p in sorted(items)) + "]"
-        assert text.replace("\n", "") == expected.replace("\n", "")
+        assert text.replace(landing.RECORD_END, "") == expected
         assert bounds[match_id].body_bytes == len(expected.encode("utf-8"))
         assert bounds[match_id].n_events == len(items)
 
