@@ -27,6 +27,7 @@ from matchlake.operators import ledger as ledger_ops
 from matchlake.operators import matches as match_ops
 from matchlake.operators import movement as movement_ops
 from matchlake.operators import profile as profile_ops
+from matchlake.operators import proximity as proximity_ops
 from matchlake.operators import reshape as reshape_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
@@ -330,6 +331,24 @@ def approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement_ops.approx_daily_players(_telemetry(spark, tables_dir))
 
 
+def revenge_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return combat_ops.revenge_kills(_telemetry(spark, tables_dir))
+
+
+def player_encounters(
+    spark: SparkSession, tables_dir: str, distance: float = 20_000.0, seconds: float = 10.0
+) -> DataFrame:
+    return proximity_ops.player_encounters(_telemetry(spark, tables_dir), distance, seconds)
+
+
+def death_hot_spots(spark: SparkSession, tables_dir: str, radius: float = 25_000.0, least: int = 3) -> DataFrame:
+    return proximity_ops.death_hot_spots(_telemetry(spark, tables_dir), _current(spark, tables_dir), radius, least)
+
+
+def squad_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match_ops.squad_cores(match_ops.roster_members(_current(spark, tables_dir)))
+
+
 # --- catalog, ledger and audit --------------------------------------------------------------
 
 
@@ -337,6 +356,10 @@ def catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_ops.catalog_latest(tables.read_game_catalog(spark, tables_dir))
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_ops.catalog_history(tables.read_game_catalog(spark, tables_dir))
+
+
 def catalog_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_ops.catalog_platform_counts(catalog_ops.catalog_latest(tables.read_game_catalog(spark, tables_dir)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATALOG_COLUMNS = ["id", "name", "summary", "updated_at", "platforms", "game_engines"]
@@ -60,3 +60,24 @@ def serialize_nested(catalog: DataFrame) -> DataFrame:
         if name in out.columns:
             out = out.withColumn(f"{name}_json", F.to_json(F.col(name), {"ignoreNullFields": "false"})).drop(name)
     return out
+
+
+def catalog_history(catalog: DataFrame) -> DataFrame:
+    """Every version of each game record, with the period in which it was valid and what changed.
+
+    Adds version (from 1, by updated_at with NULL first), valid_from, valid_to
+    (NULL for the latest) and changed, the names of the fields that differ from
+    the version before. Rows equal in id and updated_at are one version.
+    """
+    versions = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first())
+    number = F.row_number().over(versions)
+    fields = ["name", "summary", "platforms", "game_engines"]
+    differs = [F.when((number > 1) & ~F.col(f).eqNullSafe(F.lag(f).over(versions)), F.lit(f)) for f in fields]
+    return catalog.dropDuplicates(["id", "updated_at"]).select(
+        "id",
+        number.alias("version"),
+        *fields,
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(versions).alias("valid_to"),
+        F.array_compact(F.array(*differs)).alias("changed"),
+    )

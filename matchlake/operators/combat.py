@@ -315,3 +315,61 @@ def player_strength(raw_telemetry: DataFrame, damping: float = 0.85, tolerance:
         scores = scores.checkpoint()
         moved = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
     return players.join(scores, "account_id").select("account_id", "kills", "deaths", "score")
+
+
+def revenge_kills(raw_telemetry: DataFrame) -> DataFrame:
+    """Kills that a team mate of the victim avenged by killing the killer later in the match.
+
+    Columns: match_id, kill_seq, revenge_seq (the first kill that avenges it),
+    victim_id, killer_id, avenger_id and seconds between the two kills. Kills are
+    ordered by event time, then seq; ones without a time, or without ids and teams
+    of both players, take no part.
+
+    A kill and its revenge meet in the timeline of the player who dies in the
+    revenge and the team that takes it. Each timeline is walked once from its end,
+    with the next revenge in hand and the next one by somebody else, which counts
+    when the first avenger is the victim in person.
+    """
+    ev = events(
+        raw_telemetry,
+        ["_T", "_D", "victim.accountId", "victim.teamId", "killer.accountId", "killer.teamId"],
+        types=[_KILL],
+    )
+    kills = ev.select(
+        "match_id",
+        F.struct(utc_instant(F.col("_D")).alias("time"), "seq").alias("at"),
+        F.col("victim.accountId").alias("victim"),
+        F.col("victim.teamId").alias("victim_team"),
+        F.col("killer.accountId").alias("killer"),
+        F.col("killer.teamId").alias("killer_team"),
+    ).where("at.time IS NOT NULL AND victim IS NOT NULL AND victim_team IS NOT NULL AND killer IS NOT NULL AND killer_team IS NOT NULL")
+
+    def role(player: str, team: str, revenge: bool):
+        # Nobody avenges a kill by killing themselves.
+        avenger = F.when(F.col("killer") != F.col("victim"), F.struct("at", F.col("killer").alias("id")))
+        return F.struct(
+            F.col(player).alias("player"),
+            F.col(team).alias("team"),
+            F.lit(revenge).alias("is_revenge"),
+            (avenger if revenge else F.lit(None).cast("struct<at:struct<time:timestamp,seq:bigint>,id:string>")).alias("revenge"),
+        )
+
+    roles = F.inline(F.array(role("killer", "victim_team", False), role("victim", "killer_team", True)))
+    timeline = kills.select("match_id", "at", "victim", roles)
+    backwards = Window.partitionBy("match_id", "player", "team").orderBy(F.desc("at"), "is_revenge")
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    # Walking backwards, a revenge by another avenger than the one in hand makes that one "the next by somebody else".
+    timeline = timeline.withColumn("next", F.last("revenge", ignorenulls=True).over(later))
+    changed = F.when(F.col("revenge").isNotNull() & (F.col("next.id") != F.col("revenge.id")), F.col("next"))
+    timeline = timeline.withColumn("changed", changed)
+    timeline = timeline.withColumn("other", F.last("changed", ignorenulls=True).over(later)).where("NOT is_revenge")
+    taken = F.when(F.col("next.id") != F.col("victim"), F.col("next")).otherwise(F.col("other"))
+    return timeline.withColumn("taken", taken).where("taken IS NOT NULL").select(
+        "match_id",
+        F.col("at.seq").alias("kill_seq"),
+        F.col("taken.at.seq").alias("revenge_seq"),
+        F.col("victim").alias("victim_id"),
+        F.col("player").alias("killer_id"),
+        F.col("taken.id").alias("avenger_id"),
+        seconds_between(F.col("taken.at.time"), F.col("at.time")).alias("seconds"),
+    )

@@ -19,6 +19,7 @@ from matchlake.functions.columns import (
     timestamp_literal,
     utc_instant,
 )
+from matchlake.operators.graph import core_numbers
 from matchlake.operators.reshape import flatten_structs
 from matchlake.sources.documents import current_match_documents, usable_samples
 
@@ -372,3 +373,21 @@ def roster_members(current: DataFrame) -> DataFrame:
         "player_name",
         "player_id",
     )
+
+
+def squad_cores(members: DataFrame) -> DataFrame:
+    """Per player of ``roster_members``: how many team mates they ever had, and how tightly knit their circle is.
+
+    Columns: player_id, team_mates, core. ``core`` is the greatest k such that
+    the player belongs to a set in which everyone shared a roster with at least
+    k others of the set. A player who was always alone has 0 in both.
+    """
+    seats = members.where("player_id IS NOT NULL").select("match_id", "roster_id", "player_id").distinct()
+    mates = seats.withColumnRenamed("player_id", "b")
+    links = seats.withColumnRenamed("player_id", "a").join(mates, ["match_id", "roster_id"]).where("a < b").select("a", "b")
+    knit = core_numbers(links)
+    players = seats.select("player_id").distinct()
+    zero = F.lit(0).cast("bigint")
+    return players.join(knit, F.col("player_id") == F.col("node"), "left").select(
+        "player_id", F.coalesce("degree", zero).alias("team_mates"), F.coalesce("core", zero).alias("core")
+    )

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 R = TypeVar("R")
 
@@ -70,6 +70,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/matchlake/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that later steps start from files.
+
+    A table used several times is then made once, and a lost executor costs only its own tasks.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(actions: Sequence[Callable[[], R]], max_workers: int | None = None) -> list[R]:
     """Submit independent Spark actions from driver threads so their jobs share the cluster.
 

@@ -90,6 +90,8 @@ ANALYTICS_QUERIES = [
     "zone_visits",
     "circle_final",
     "circle_exposure",
+    "revenge_kills",
+    "player_encounters",
 ]
 
 
@@ -103,6 +105,7 @@ def test_analytics_match_sql(spark, tables_root, folder, name):
 
 TABLE_QUERIES = [
     "catalog_latest",
+    "catalog_history",
     "catalog_platform_counts",
     "select_game_fields",
     "ledger_latest_state",
