@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.storage import hashed_sample, read_table, stored
-from matchlake.llm.vectors import comparable_vectors, matrix
+from matchlake.llm.vectors import comparable_vectors, matrix, one_table_per_length
 
 TREES, DEPTH = 8, 8
 # Vectors read to place the hyperplanes.
@@ -125,14 +126,16 @@ def nearest_neighbours(queries: DataFrame, table: DataFrame, k: int = 10) -> Dat
     Both inputs have vec_id and embedding. Returns query_id, rank (from 1),
     vec_id and score (the distance), ties by vec_id. A query is never its own
     neighbour, and a repeated vec_id is listed once, at its nearest. Null, zero
-    and non-finite vectors and those of another length take no part; empty
-    inputs give an empty result; other columns are ignored.
+    and non-finite vectors take no part, and a query meets vectors of its own
+    length; empty inputs give an empty result; other columns are ignored.
     """
-    spark = table.sparkSession
-    rows = comparable_vectors(table)
+    found = [_nearest_of_length(queries, rows, k) for rows in one_table_per_length(table)]
+    return reduce(DataFrame.unionByName, found, table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double"))
+
+
+def _nearest_of_length(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    spark = rows.sparkSession
     sample = hashed_sample(rows, "vec_id", SAMPLE).toPandas()
-    if sample.empty:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     forest = grow_forest(matrix(sample["embedding"]))
     width = sample["embedding"].map(len).iloc[0]
 

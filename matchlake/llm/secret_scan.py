@@ -40,7 +40,7 @@ ESCAPED = re.compile(r"\\+[rn]?")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_ENCODED = re.compile(r"[0-9A-Fa-f]+")
 CONSTRUCTED = 0x20
-SSH_KEY_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 
 
 def unbase64(text: str) -> bytes | None:
@@ -73,26 +73,23 @@ def _der_end(data: bytes, at: int, end: int, depth: int = 0) -> int | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """A DER sequence that fills ``data`` and starts with a number or another sequence, as keys do."""
-    return len(data) >= 24 and data[0] == 0x30 and _der_end(data, 0, len(data)) == len(data) and (
-        data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0)] in (0x02, 0x30)
-    )
+    """A private key in DER: one sequence that fills ``data``.
 
-
-def is_ssh_key(data: bytes) -> bool:
-    """An SSH key: a private key container, or length-prefixed fields that fill ``data`` after a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_KEY_TYPES)
+    It starts with a version number of one byte, or holds an algorithm and
+    encrypted bytes. Public keys and certificates start otherwise.
+    """
+    if len(data) < 24 or data[0] != SEQUENCE or _der_end(data, 0, len(data)) != len(data):
+        return False
+    first = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
+    second = _der_end(data, first, len(data))
+    if data[first] == SEQUENCE:
+        return second < len(data) and data[second] == OCTETS and _der_end(data, second, len(data)) == len(data)
+    return data[first] == INTEGER and data[first + 1] == 1
 
 
 def is_key(data: bytes | None) -> bool:
-    return bool(data) and (is_der_key(data) or is_ssh_key(data))
+    """Whether decoded bytes are a private key, in DER or in the container that SSH keeps them in."""
+    return bool(data) and (is_der_key(data) or data.startswith(b"openssh-key-v1\0"))
 
 
 def is_signed_token(text: str) -> bool:

@@ -23,15 +23,16 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
 from matchlake.llm.storage import hashed_sample, read_table, stored
-from matchlake.llm.vectors import comparable_vectors, matrix
+from matchlake.llm.vectors import matrix, one_table_per_length
 
 LEAST_COSINE = 0.95
 # The search passes through nodes a little out of range to reach others in range.
@@ -305,18 +306,29 @@ def near_vectors(table: DataFrame) -> DataFrame:
 
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable, itself included) and kept (whether that is its
-    own). Null, zero and non-finite vectors and those of another length link
-    with nothing. Repeated rows link with each other. An empty table gives an
+    own). Null, zero and non-finite vectors link with nothing, and vectors of
+    different lengths not with each other. Repeated rows link with each other. An empty table gives an
     empty result; other columns are ignored.
     """
     every = table.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
     key = [F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")]
-    groups = comparable_vectors(table).groupBy(*key).agg(
+    spaces = [_near_of_length(rows, key) for rows in one_table_per_length(table)]
+    known = reduce(DataFrame.unionByName, spaces, table.sparkSession.createDataFrame([], "k1 long, k2 long, n_links long, component_id long"))
+    out = every.select("vec_id", *key).join(known, ["k1", "k2"], "left")
+    return out.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(False)).alias("kept"),
+    )
+
+
+def _near_of_length(rows: DataFrame, key: list[Column]) -> DataFrame:
+    """Links and component of every distinct vector, known by its two hashes."""
+    groups = rows.groupBy(*key).agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
     )
     nodes = stored(groups.withColumn("node", F.monotonically_increasing_id()), "graph-nodes")
-    if nodes.isEmpty():
-        return every.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     overlap = OVERLAP
     known, whole = _search_shards(nodes, overlap)
     while (recall := audit(nodes, known)) < LEAST_RECALL and not whole:
@@ -325,14 +337,7 @@ def near_vectors(table: DataFrame) -> DataFrame:
     if recall < LEAST_RECALL:
         warnings.warn(f"range search found {recall:.3f} of the links of sampled vectors")
     smallest = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = known.join(smallest, "root").select("k1", "k2", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
-    out = every.select("vec_id", *key).join(known, ["k1", "k2"], "left")
-    return out.select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.coalesce("component_id", "vec_id"), F.lit(False)).alias("kept"),
-    )
+    return known.join(smallest, "root").select("k1", "k2", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
 
 
 def audit(nodes: DataFrame, known: DataFrame) -> float:

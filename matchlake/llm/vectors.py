@@ -15,10 +15,15 @@ def comparable(vector: Column) -> Column:
 
 
 def comparable_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and embedding of comparable vectors of the table's most common length."""
-    rows = table.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").where(comparable(F.col("embedding")))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length.n if length else 0))
+    """vec_id and embedding of all comparable vectors."""
+    return table.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").where(comparable(F.col("embedding")))
+
+
+def one_table_per_length(table: DataFrame) -> list[DataFrame]:
+    """Comparable vectors, apart by length: only vectors of one length have a distance."""
+    rows = comparable_vectors(table)
+    lengths = [r.n for r in rows.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    return [rows.where(F.size("embedding") == n) for n in lengths]
 
 
 def matrix(column: pd.Series) -> np.ndarray:

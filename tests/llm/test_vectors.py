@@ -92,3 +92,14 @@ def test_search_widens_until_sampled_links_are_found(spark, monkeypatch):
     links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     found = sum(r.n_links for r in near_vectors(table(spark, x, [])).collect())
     assert found >= 0.99 * links.sum() > 0
+
+
+def test_vectors_meet_others_of_their_length(spark):
+    rng = np.random.default_rng(2)
+    vectors = [*rng.standard_normal((20, 8)).tolist(), [1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [9.0, -1.0, 0.0]]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    near = nearest_neighbours(table.where("vec_id IN (0, 20)"), table, 10).collect()
+    assert [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == 20] == [21, 22]
+    assert len([r for r in near if r.query_id == 0 and r.vec_id < 20]) == 10 and len(near) == 12
+    links = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert links[20] == links[21] == (1, 20) and links[22] == (0, 22) and len(links) == 23
