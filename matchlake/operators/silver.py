@@ -15,10 +15,10 @@ from matchlake.datasets import BY_NAME, SILVER_DATASETS, SilverDataset
 from matchlake.sources.telemetry import events
 
 
-def project(typed_events: DataFrame, dataset: SilverDataset) -> DataFrame:
-    """Project already-parsed events (one per match_id and seq) onto one dataset."""
+def project(typed_events: DataFrame, dataset: SilverDataset, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Project already-parsed events (one per match_id and seq) onto one dataset, keeping the columns in ``carry``."""
     return typed_events.where(F.col("_T") == F.lit(dataset.event_type)).select(
-        "match_id", *[F.col(path).alias(name) for name, path in dataset.columns]
+        "match_id", *[F.col(path).alias(name) for name, path in dataset.columns], *carry
     )
 
 
