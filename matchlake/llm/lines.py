@@ -1,20 +1,23 @@
 """Deletion of repeated line runs by distributed prefix doubling.
 
-Each line is named by its hash. In round ``k`` the name of the run of ``2^k``
-lines at a position is made from the names of its two halves, and only
-positions whose run occurs elsewhere stay in play; this sorts the suffixes of
-all line sequences by their common prefixes, a power of two at a time. A
-position's longest shared run points at the run's first copy. Neighbouring
-positions that point along the same diagonal (same documents, same distance)
-form one maximal repeated run, and every copy but the first is deleted.
-
-The rounds end when no run repeats, so their number is the logarithm of the
-longest repeated run. Lines that occur once leave after the first round.
+Every line starts a suffix of its document. Lines are named by their hash, and
+in round ``k`` the name of the first ``2^k`` lines of a suffix is made from the
+names of its two halves, as when a suffix array is sorted; only suffixes whose
+beginning occurs elsewhere stay in play. Two such names, one from each end of
+a run, tell runs of any length apart. Suffixes that share one are an interval of
+the suffix order with that common prefix; its first place keeps the run, and all
+others lose it.
+
+It is enough to look at the shortest runs with ``min_words`` words from every
+start and to every end: together they cover each line of every longer run that
+repeats, so there are only as many rounds as the longest of them needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.storage import read_table, stored, word_count
@@ -23,92 +26,75 @@ from matchlake.llm.storage import read_table, stored, word_count
 MIN_WORDS = 20
 
 
-def _shared(names: DataFrame) -> DataFrame:
-    """Rows whose name also stands at another place, with the first such place."""
-    first = (
-        names.groupBy("name")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .where("first != last")
-        .select(F.col("name").alias("_name"), "first")
-    )
-    return names.join(first, F.col("name") == F.col("_name")).drop("_name")
+def _shared(names: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key also stands at another place, with the first such place."""
+    first = names.groupBy(*key).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    # Read from files, so that Spark can split the join of a very common name.
+    first = stored(first.drop("last"), "line-firsts").withColumnsRenamed({k: f"_{k}" for k in key})
+    same = [F.col(k) == F.col(f"_{k}") for k in key]
+    return names.join(first, same).drop(*[f"_{k}" for k in key])
+
+
+def _moved(place: Column, lines: Column) -> Column:
+    """The place so many lines further down."""
+    return F.struct(place["doc_id"].alias("doc_id"), place["text_hash"].alias("text_hash"), (place["line"] + lines).cast("int").alias("line"))
+
+
+def _shortest_runs(repeated: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of repeated lines with enough words, from every start and to every end: place and length."""
+    text = ["doc_id", "text_hash"]
+    lines = repeated.select("place.*", "words")
+    unbroken = F.col("line") - F.row_number().over(Window.partitionBy(*text).orderBy("line"))
+    lines = lines.withColumn("stretch", unbroken)
+    within = [*text, "stretch"]
+    up_to = F.sum("words").over(Window.partitionBy(*within).orderBy("line"))
+    last = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("line"))) == 1
+    # Words before every line of a stretch, and before the line after it.
+    before = F.struct("line", (F.col("up_to") - F.col("words")).alias("before"))
+    after = F.when(F.col("last"), F.struct((F.col("line") + 1).alias("line"), F.col("up_to").alias("before")))
+    bounds = lines.withColumns({"up_to": up_to, "last": last}).select(*within, F.inline(F.array_compact(F.array(before, after))))
+    enough = (Window.unboundedPreceding, -min_words)
+    end = F.min("line").over(Window.partitionBy(*within).orderBy(F.desc("before")).rangeBetween(*enough))
+    start = F.max("line").over(Window.partitionBy(*within).orderBy("before").rangeBetween(*enough))
+    runs = F.array(F.struct(F.col("line").alias("from"), end.alias("to")), F.struct(start.alias("from"), F.col("line").alias("to")))
+    runs = bounds.withColumn("runs", runs).select(*text, F.inline("runs")).where("from IS NOT NULL AND to IS NOT NULL").distinct()
+    return runs.select(F.struct(*text, F.col("from").alias("line")).alias("place"), (F.col("to") - F.col("from")).alias("length"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Line ranges to delete: doc_id, text_hash, and ranges (from, to) of line numbers, ``to`` exclusive."""
-    text_hash = F.xxhash64("text")
     lines = docs.where("text IS NOT NULL").select(
-        "doc_id", text_hash.alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
     )
     place = F.struct("doc_id", "text_hash", "line")
-    named = lines.select(
-        F.xxhash64("content").alias("name"), place.alias("place"), word_count(F.col("content")).alias("words")
-    )
-    level = stored(_shared(named).dropDuplicates(["place"]), "lines")
-    base, levels, span = level, [], 1
-    while not level.isEmpty():
-        levels.append(level.select("place", "first", F.lit(span).alias("span")))
-        tail = level.select(
-            F.struct(
-                F.col("place.doc_id").alias("doc_id"),
-                F.col("place.text_hash").alias("text_hash"),
-                (F.col("place.line") - F.lit(span)).alias("line"),
-            ).alias("_place"),
-            F.col("name").alias("_tail"),
-        )
-        doubled = level.join(tail, F.col("place").eqNullSafe(F.col("_place"))).select(
-            F.xxhash64("name", "_tail").alias("name"), "place"
-        )
-        level = stored(_shared(doubled), "line-runs")
+    named = lines.select(F.xxhash64("content").alias("name"), place.alias("place"), word_count(F.col("content")).alias("words"))
+    level = stored(_shared(named, ["name"]).drop("first").dropDuplicates(["place"]), "lines")
+    runs = stored(_shortest_runs(level, min_words), "line-runs")
+    longest = runs.agg(F.max("length")).first()[0] or 0
+
+    names, span = [level.select("place", "name", F.lit(1).alias("span"))], 1
+    while 2 * span <= longest:
+        tail = level.select(_moved(F.col("place"), F.lit(-span)).alias("_place"), F.col("name").alias("_tail"))
+        doubled = level.join(tail, F.col("place").eqNullSafe(F.col("_place"))).select(F.xxhash64("name", "_tail").alias("name"), "place")
+        level = stored(_shared(doubled, ["name"]).drop("first"), "line-names")
         span *= 2
-
-    found = base.select("place", "first", F.lit(1).alias("span"))
-    for other in levels[1:]:
-        found = found.unionByName(other)
-    # The longest shared run at each place that starts later than its first copy.
-    longest = (
-        found.where("first < place")
-        .groupBy("place")
-        .agg(F.max_by("first", "span").alias("first"), F.max("span").alias("span"))
-    )
-    along = ["place.doc_id", "place.text_hash", "first.doc_id", "first.text_hash", "shift"]
-    runs = longest.withColumn("shift", F.col("place.line") - F.col("first.line")).withColumn(
-        "to", F.col("place.line") + F.col("span")
-    )
-    in_order = Window.partitionBy(*along).orderBy("place.line")
-    reached = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.withColumn("_new", F.when(reached >= F.col("place.line"), 0).otherwise(1)).withColumn(
-        "_run", F.sum("_new").over(in_order)
-    )
-    runs = runs.groupBy(
-        F.col("place.doc_id").alias("doc_id"),
-        F.col("place.text_hash").alias("text_hash"),
-        F.col("first").getField("doc_id").alias("_fd"),
-        F.col("first").getField("text_hash").alias("_ft"),
-        "shift",
-        "_run",
-    ).agg(F.min("place.line").alias("from"), F.max("to").alias("to"))
-
-    # Every line of a run is itself repeated, so word totals need the repeated lines only.
-    by_line = Window.partitionBy("doc_id", "text_hash").orderBy("line")
-    words = base.select("place.*", "words").withColumn("_sum", F.sum("words").over(by_line))
-    ends = runs.groupBy("doc_id", "text_hash", "from", "to").agg(F.lit(1).alias("_one")).drop("_one")
-    start = words.select(
-        F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), F.col("line").alias("_l"), (F.col("_sum") - F.col("words")).alias("_low")
-    )
-    end = words.select(F.col("doc_id").alias("_d2"), F.col("text_hash").alias("_t2"), F.col("line").alias("_l2"), F.col("_sum").alias("_high"))
-    long_enough = (
-        ends.join(start, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("text_hash") == F.col("_t")) & (F.col("from") == F.col("_l")))
-        .join(end, F.col("doc_id").eqNullSafe(F.col("_d2")) & (F.col("text_hash") == F.col("_t2")) & (F.col("to") - 1 == F.col("_l2")))
-        .where(F.col("_high") - F.col("_low") >= F.lit(min_words))
-        .select("doc_id", "text_hash", "from", "to")
-    )
-    # Runs of one document may overlap: join them into separate ranges.
+        names.append(level.select("place", "name", F.lit(span).alias("span")))
+    names = reduce(DataFrame.unionByName, names)
+
+    # A run is known by its length and the names of its first and last 2^k lines, which overlap or meet.
+    span = F.pow(F.lit(2), F.floor(F.log2("length") + 1e-9)).cast("int")
+    head = names.select(F.col("place").alias("_p"), F.col("span").alias("_s"), F.col("name").alias("head"))
+    tail = names.select(F.col("place").alias("_q"), F.col("span").alias("_t"), F.col("name").alias("tail"))
+    known = runs.withColumn("span", span).withColumn("end", _moved(F.col("place"), F.col("length") - F.col("span")))
+    known = known.join(head, F.col("place").eqNullSafe(F.col("_p")) & (F.col("span") == F.col("_s"))).drop("_p", "_s")
+    known = known.join(tail, F.col("end").eqNullSafe(F.col("_q")) & (F.col("span") == F.col("_t"))).select("place", "length", "head", "tail")
+    later = _shared(stored(known, "line-runs-known"), ["length", "head", "tail"]).where("first < place")
+    later = later.select("place.doc_id", "place.text_hash", F.col("place.line").alias("from"), (F.col("place.line") + F.col("length")).alias("to"))
+
+    # Runs of one document overlap: join them into separate ranges.
     by_start = Window.partitionBy("doc_id", "text_hash").orderBy("from", "to")
     before = F.max("to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    merged = long_enough.withColumn("_new", F.when(before >= F.col("from"), 0).otherwise(1)).withColumn(
-        "_range", F.sum("_new").over(by_start)
-    )
+    merged = later.withColumn("_new", F.when(before >= F.col("from"), 0).otherwise(1)).withColumn("_range", F.sum("_new").over(by_start))
     ranges = merged.groupBy("doc_id", "text_hash", "_range").agg(F.min("from").alias("from"), F.max("to").alias("to"))
     return ranges.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("ranges"))
 

@@ -1,3 +1,6 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from matchlake.llm.lines import drop_repeated_lines
@@ -55,3 +58,26 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text) for r in rows if r.text and r.text.startswith("w")) == [(0, long)]
     assert [r.text for r in rows if r.doc_id == 2] == ["", ""]
     assert drop_repeated_lines(empty(spark)).count() == 0
+
+
+def test_a_run_whose_parts_have_different_first_copies_goes_whole(spark):
+    line = {k: prose(ord(k), 4) for k in "abcde"}
+    texts = ["\n".join(line[k] for k in keys) for keys in ("bcde", "abcde", "abcde")]
+    rows = {r.doc_id: r for r in drop_repeated_lines(documents(spark, texts), 20).collect()}
+    assert [rows[i].text for i in range(3)] == [*texts[:2], ""]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_documents_equal_a_plain_scan(spark, seed):
+    rng = random.Random(seed)
+    lines = ["", " ", "a", "b c", "d e f g", "h i j k l m n", prose(1, 12), prose(2, 25)]
+    texts = []
+    for _ in range(40):
+        parts = [rng.choice(lines) if rng.random() < 0.8 else f"own {rng.random()}" for _ in range(rng.randrange(1, 25))]
+        if texts and rng.random() < 0.5:
+            other = rng.choice(texts).split("\n")
+            at = rng.randrange(len(other))
+            parts[rng.randrange(len(parts)) :] = other[at : at + rng.randrange(1, 20)]
+        texts.append("\n".join(parts))
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts), 20).collect()}
+    assert [rows[i] for i in range(40)] == by_hand(texts, 20)
