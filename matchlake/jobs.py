@@ -10,6 +10,7 @@ rerun gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
 from matchlake.plans import bronze as bronze_plan
 from matchlake.plans import catalog as catalog_plan
+from matchlake.plans import configured as configured_plan
 from matchlake.plans import explore as explore_plan
 from matchlake.plans import flow as flow_plan
 from matchlake.plans import silver as silver_plan
@@ -507,6 +509,19 @@ def load_configured_dataset(
     return warehouse_plan.load_configured(spark, rows, path, dataset, run_ts, transforms, columns)
 
 
+def load_from_configuration(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, configuration: str | None = None
+) -> DataFrame:
+    """Silver for every landed match, then all datasets that a JSON file lists loaded at once; by default every one."""
+    root = new_workspace(spark, "load-from-configuration")
+    if configuration is None:
+        configuration = f"{root}/configuration"
+        text = json.dumps(configured_plan.default_configuration())
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(configuration)
+    silver_plan.run_silver(spark, _telemetry(spark, tables_dir), f"{root}/silver", run_ts)
+    return configured_plan.load_from_configuration(spark, f"{root}/silver", f"{root}/warehouse", configuration, run_ts)
+
+
 def append_rows(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Conformed player positions appended twice to an empty table with skip-loaded on."""
     path = f"{new_workspace(spark, 'append-rows')}/player_positions"
