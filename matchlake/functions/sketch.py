@@ -93,7 +93,7 @@ SHAPES_SCHEMA = T.StructType(
 )
 
 
-def _type_text(value) -> str | None:
+def type_text(value) -> str | None:
     """``_T`` as text the way a string-typed JSON field reads it: strings as is, others as JSON."""
     if value is None or isinstance(value, str):
         return value
@@ -128,5 +128,5 @@ def payload_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sid = shape_id(leaves)
             first = sid not in seen
             seen.add(sid)
-            rows.append((match_id, seq, True, _type_text(value.get("_T")), sid, leaves if first else None))
+            rows.append((match_id, seq, True, type_text(value.get("_T")), sid, leaves if first else None))
         yield pd.DataFrame(rows, columns=SHAPES_SCHEMA.fieldNames())

@@ -35,6 +35,7 @@ from matchlake.operators import warehouse as wh_ops
 from matchlake.plans import bronze as bronze_plan
 from matchlake.plans import catalog as catalog_plan
 from matchlake.plans import configured as configured_plan
+from matchlake.plans import event_tables as event_tables_plan
 from matchlake.plans import explore as explore_plan
 from matchlake.plans import flow as flow_plan
 from matchlake.plans import silver as silver_plan
@@ -586,6 +587,10 @@ def land_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.land_telemetry(_telemetry(spark, tables_dir), root)
 
 
+def event_type_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_tables_plan.write_event_tables(_telemetry(spark, tables_dir), new_workspace(spark, "event-tables"))
+
+
 # --- streaming ------------------------------------------------------------------------------
 #
 # Each job consumes the whole table as a stream (everything available now),
