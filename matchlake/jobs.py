@@ -615,6 +615,12 @@ def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_telemetry.stored_hourly_counts(spark, root)
 
 
+def stream_live_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_workspace(spark, "stream-live")
+    stream_telemetry.run_to_end(spark, tables.table_path(tables_dir, "telemetry"), root, outputs=("live_matches",))
+    return stream_telemetry.stored_live_matches(spark, root)
+
+
 def stream_manifest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_manifests.run_manifest_stream(
         spark,

@@ -18,6 +18,8 @@ Layout under a stream root::
     {root}/kill_feed/batch_id=N/
     {root}/hourly_counts/batch_id=N/ partial counts per (hour, event type)
     {root}/_matches/batch_id=N/      matches with new events
+    {root}/live_cells/batch_id=N/    time ranges of matches (see ``live``)
+    {root}/live_players/batch_id=N/  players seen and killed
     {root}/_quarantine/batch_id=N/
     {root}/_checkpoints/...
 """
@@ -35,6 +37,7 @@ from matchlake.functions.columns import utc_hour, utc_instant
 from matchlake.operators.silver import KILL_PATHS, kill_feed_from_events, project
 from matchlake.session import run_concurrently
 from matchlake.sources.telemetry import parse_payloads, quarantine_telemetry
+from matchlake.streaming import live
 
 KILL_FEED_SCHEMA = T.StructType(
     [
@@ -80,14 +83,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-ALL_OUTPUTS = ("silver", "kill_feed", "hourly_counts")
+ALL_OUTPUTS = ("silver", "kill_feed", "hourly_counts", "live_matches")
 
 
 class TelemetryBatchWriter:
     """``foreachBatch`` handler: writes one batch of new (deduplicated) events to the chosen outputs.
 
     ``outputs`` picks among ``silver`` (the eight datasets and the matches
-    seen), ``kill_feed`` and ``hourly_counts``.
+    seen), ``kill_feed``, ``hourly_counts`` and ``live_matches``.
     """
 
     def __init__(self, root: str, outputs: tuple[str, ...] = ALL_OUTPUTS):
@@ -110,6 +113,9 @@ class TelemetryBatchWriter:
             outputs.append((kill_feed_from_events(new_events), f"{self.root}/kill_feed"))
         if "hourly_counts" in self.outputs:
             outputs.append((hourly, f"{self.root}/hourly_counts"))
+        if "live_matches" in self.outputs:
+            outputs.append((live.cells_of(new_events), f"{self.root}/live_cells"))
+            outputs.append((live.players_of(new_events), f"{self.root}/live_players"))
         try:
             run_concurrently([lambda df=df, path=path: write_batch(df, path, batch_id) for df, path in outputs])
         finally:
@@ -139,7 +145,7 @@ def start_telemetry_streams(
     """
     root = root.rstrip("/")
     landed = telemetry_stream(spark, source, max_files_per_trigger)
-    needed = {"silver": all_paths(), "kill_feed": KILL_PATHS, "hourly_counts": ["_T", "_D"]}
+    needed = {"silver": all_paths(), "kill_feed": KILL_PATHS, "hourly_counts": ["_T", "_D"], "live_matches": live.LIVE_PATHS}
     paths = sorted({p for name in outputs for p in needed[name]} | {"_T"})
     # The event test runs inside each batch, above the stateful deduplication:
     # filtering the parsed rows directly would be pushed below the parse and
@@ -188,6 +194,15 @@ def stored_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     return partial.groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
 
 
+def stored_live_matches(spark: SparkSession, root: str, silence_seconds: int = live.SILENCE_SECONDS) -> DataFrame:
+    """Sessions of all matches as of the last finished batch (see ``live.match_sessions``)."""
+    cells, players = [
+        read_batches(spark, f"{root.rstrip('/')}/{name}", T.StructType.fromDDL(schema))
+        for name, schema in (("live_cells", live.CELLS_SCHEMA), ("live_players", live.PLAYERS_SCHEMA))
+    ]
+    return live.match_sessions(cells, players, silence_seconds)
+
+
 def stored_silver_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored per match with events and per dataset, zeros included."""
     root = root.rstrip("/")
@@ -214,5 +229,6 @@ __all__ = [
     "start_telemetry_streams",
     "stored_kill_feed",
     "stored_hourly_counts",
+    "stored_live_matches",
     "stored_silver_counts",
 ]

@@ -149,7 +149,7 @@ def test_stored_runs_match_sql(spark, tables_root, folder, name):
     assert_same(df, sql.load(name), tables_dir)
 
 
-STREAMS = ["stream_telemetry_silver", "stream_kill_feed", "stream_event_type_counts"]
+STREAMS = ["stream_telemetry_silver", "stream_kill_feed", "stream_event_type_counts", "stream_live_matches"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -44,6 +44,7 @@ def test_telemetry_stream_survives_restarts(spark, tables_root):
     want_counts = _rows(jobs.dataset_row_counts(spark, tables_dir))
     assert got_counts == want_counts
     assert _rows(stream_telemetry.stored_kill_feed(spark, root)) == _rows(jobs.kill_feed(spark, tables_dir))
+    assert _rows(stream_telemetry.stored_live_matches(spark, root)) == _rows(jobs.stream_live_matches(spark, tables_dir))
     # A further restart with nothing new adds nothing.
     stream_telemetry.run_to_end(spark, source, root)
     assert _rows(stream_telemetry.stored_silver_counts(spark, root)) == want_counts
@@ -87,3 +88,29 @@ def test_manifest_stream_latest_fetch_wins(spark):
     assert {(r.match_id, r.map_name) for r in got.collect()} == {("x", "new"), ("y", "new"), ("z", None)}
     # Each batch wrote one row per usable response of its own.
     assert spark.read.parquet(f"{root}/out/staged").groupBy("batch_id").count().select("count").collect() == [(2,), (2,)]
+
+
+def test_late_events_join_sessions(spark):
+    """Two sessions become one when an event between them arrives late. All events are made up."""
+    root = tempfile.mkdtemp(prefix="live-")
+
+    def event(match_id, seq, time, tag="LogPlayerPosition", **players):
+        ids = {k: {"accountId": v} for k, v in players.items()}
+        return match_id, seq, dt.datetime(2026, 3, 2, 20), json.dumps({"_T": tag, "_D": f"2026-03-02T{time}Z", **ids})
+
+    batches = [
+        [event("a", 0, "10:00:00", character="p"), event("a", 1, "10:50:00", "LogPlayerKill", victim="p", killer="q")],
+        [event("a", 2, "10:30:00", character="r"), event("a", 0, "10:00:00", character="p"), event("b", 0, "11:20:00"), event("b", 1, "bad")],
+        [event("b", 2, "11:20:00.001", character="z")],
+    ]
+    want = [
+        {("a", 0, 1, 1, 1, True), ("a", 50, 1, 2, 1, False)},
+        {("a", 0, 3, 3, 2, False), ("b", 80, 1, 0, 0, False)},
+        {("a", 0, 3, 3, 2, True), ("b", 80, 2, 1, 1, False)},
+    ]
+    for batch, sessions in zip(batches, want):
+        spark.createDataFrame(batch, schemas.TELEMETRY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        stream_telemetry.run_to_end(spark, f"{root}/source", f"{root}/out", outputs=("live_matches",))
+        minute = F.timestamp_diff("MINUTE", F.lit("2026-03-02T10:00:00Z").cast("timestamp"), F.col("started"))
+        got = stream_telemetry.stored_live_matches(spark, f"{root}/out").select("match_id", minute, "events", "players", "alive", "closed")
+        assert {tuple(r) for r in got.collect()} == sessions
