@@ -30,6 +30,7 @@ from matchlake.operators import movement as movement_ops
 from matchlake.operators import profile as profile_ops
 from matchlake.operators import proximity as proximity_ops
 from matchlake.operators import reshape as reshape_ops
+from matchlake.operators import routes as route_ops
 from matchlake.operators import silver as silver_ops
 from matchlake.operators import warehouse as wh_ops
 from matchlake.plans import bronze as bronze_plan
@@ -348,6 +349,10 @@ def death_hot_spots(spark: SparkSession, tables_dir: str, radius: float = 25_000
     return proximity_ops.death_hot_spots(_telemetry(spark, tables_dir), _current(spark, tables_dir), radius, least)
 
 
+def similar_routes(spark: SparkSession, tables_dir: str, distance: float = 100_000.0) -> DataFrame:
+    return route_ops.similar_routes(_telemetry(spark, tables_dir), _current(spark, tables_dir), distance)
+
+
 def squad_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_ops.squad_cores(match_ops.roster_members(_current(spark, tables_dir)))
 

@@ -16,7 +16,7 @@ from matchlake.session import stored
 from matchlake.sources.telemetry import events
 
 
-def _cells(value: Column, reach: float, width: float) -> Column:
+def cells(value: Column, reach: float, width: float) -> Column:
     """Numbers of all cells of ``width`` that lie within ``reach`` of a value."""
     return F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
 
@@ -42,7 +42,7 @@ def player_encounters(raw_telemetry: DataFrame, distance: float = 20_000.0, seco
     own = positions.withColumns({f"c{k}": F.floor(F.col(k) / width) for k, (_, width) in steps.items()})
     reaching = positions
     for k, (reach, width) in steps.items():
-        reaching = reaching.withColumn(f"c{k}", F.explode(_cells(F.col(k), reach, width)))
+        reaching = reaching.withColumn(f"c{k}", F.explode(cells(F.col(k), reach, width)))
     reaching = reaching.withColumnsRenamed({"account": "account_b", "t": "t2", "x": "x2", "y": "y2", "z": "z2"})
     apart = F.sqrt(F.pow(F.col("x") - F.col("x2"), 2) + F.pow(F.col("y") - F.col("y2"), 2) + F.pow(F.col("z") - F.col("z2"), 2))
     met = own.join(reaching, ["match_id", "ct", "cx", "cy"]).where(
