@@ -98,12 +98,17 @@ def weapon_hit_rates(raw_telemetry: DataFrame) -> DataFrame:
 
 
 def first_kills(raw_telemetry: DataFrame, k: int = 5) -> DataFrame:
-    """The first k kills of each match in event-time order, with a total tie order.
+    """The first k kills of each match in event-time order, with a total tie order."""
+    return first_kills_of(events(raw_telemetry, KILL_PATHS, types=[_KILL]), k)
+
+
+def first_kills_of(typed_events: DataFrame, k: int = 5) -> DataFrame:
+    """``first_kills`` of events already parsed.
 
     ``row_number() <= k`` lets Spark insert a per-partition group limit before
     the shuffle, so at most k rows per match leave each task.
     """
-    kills = kill_feed_from_events(events(raw_telemetry, KILL_PATHS, types=[_KILL]))
+    kills = kill_feed_from_events(typed_events)
     w = Window.partitionBy("match_id").orderBy(
         F.col("event_time").asc_nulls_last(),
         F.col("victim_name").asc_nulls_first(),

@@ -20,17 +20,26 @@ ACCOUNT_PATHS = ["character.accountId", "attacker.accountId", "victim.accountId"
 
 def event_type_counts(raw_telemetry: DataFrame) -> DataFrame:
     """Events per match and exact event type; events without a type are left out."""
-    ev = events(raw_telemetry, ["_T"]).where(F.col("_T").isNotNull())
-    return ev.groupBy("match_id", F.col("_T").alias("event_type")).agg(F.count("*").alias("events"))
+    return _type_counts(events(raw_telemetry, ["_T"]))
+
+
+def _type_counts(typed_events: DataFrame) -> DataFrame:
+    typed = typed_events.where(F.col("_T").isNotNull())
+    return typed.groupBy("match_id", F.col("_T").alias("event_type")).agg(F.count("*").alias("events"))
 
 
 def top_event_types(raw_telemetry: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent event types of each match; ties by type in code-point order.
+    """The k most frequent event types of each match; ties by type in code-point order."""
+    return top_types_of(events(raw_telemetry, ["_T"]), k)
+
+
+def top_types_of(typed_events: DataFrame, k: int = 10) -> DataFrame:
+    """``top_event_types`` of events already parsed.
 
     The window runs over per-match type counts, which hold a handful of rows
     per match however large the match is.
     """
-    counts = event_type_counts(raw_telemetry)
+    counts = _type_counts(typed_events)
     w = Window.partitionBy("match_id").orderBy(F.col("events").desc(), F.col("event_type").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
