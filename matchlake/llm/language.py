@@ -239,7 +239,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, from its text alone.
 
     Null texts and texts without a letter are ``und`` with score 0, as is every
-    text when no document names a language. Repeated rows are each labelled.
+    text when no document names a language. Texts are read whole, however long.
+    Repeated rows are each labelled, and an empty table gives an empty result.
     """
     docs = read_table(spark, tables_dir, "documents")
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), identify_language(F.col("text"), train(docs)).alias("l"))

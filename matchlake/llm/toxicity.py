@@ -209,7 +209,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``REJECT_FROM``; columns and repeated rows as given."""
+    """The documents that score below ``REJECT_FROM``; columns and repeated rows as given.
+
+    Texts are read whole, however long. Null and empty ones stay, an empty table
+    gives an empty result, and without labels every document stays.
+    """
     scored = docs.withColumn("_toxicity_of_text", toxicity_score(F.col("text"), train(docs, labels)))
     return scored.where(F.col("_toxicity_of_text") < REJECT_FROM).drop("_toxicity_of_text")
 

@@ -307,8 +307,8 @@ def near_vectors(table: DataFrame) -> DataFrame:
     Returns vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id reachable, itself included) and kept (whether that is its
     own). Null, zero and non-finite vectors link with nothing, and vectors of
-    different lengths not with each other. Repeated rows link with each other. An empty table gives an
-    empty result; other columns are ignored.
+    different lengths not with each other. Repeated rows link with each other.
+    An empty table gives an empty result; other columns are ignored.
     """
     every = table.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
     key = [F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")]
