@@ -72,13 +72,12 @@ def sketch_text(text: str | None, all_elements: bool = False, objects_only: bool
 
 
 def sketch_column(text: Column, all_elements: bool = False, objects_only: bool = False) -> Column:
-    """Arrow-batched sketch of a column of JSON text."""
+    """Sketch of a column of JSON text.
 
-    @F.pandas_udf(SKETCH_TYPE)
-    def _sketch(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sketch_text(t, all_elements, objects_only))
-
-    return _sketch(text)
+    Documents can be large, and an Arrow batch would hold thousands of them at
+    once. A plain function gets them a hundred at a time.
+    """
+    return F.udf(lambda t: sketch_text(t, all_elements, objects_only), SKETCH_TYPE, useArrow=False)(text)
 
 
 SHAPES_SCHEMA = T.StructType(

@@ -1,7 +1,7 @@
 """Structure profiles of JSON documents and telemetry payloads.
 
-The sketch of each document is computed where the document lands (an
-Arrow-batched Python helper); deduplication and counting are Spark
+The sketch of each document is computed where the document lands (a Python
+helper); deduplication and counting are Spark
 aggregations, with partial aggregation before every shuffle.
 """
 

@@ -82,3 +82,10 @@ def test_flatten_telemetry_names_every_leaf(spark, tables_root):
     df = jobs.flatten_telemetry(spark, f"{tables_root}/sf0.001")
     assert {"match_id", "seq", "_T", "character.location.x", "vehicle.feulPercent", "killer.name"} <= set(df.columns)
     assert df.count() == jobs.scan_telemetry(spark, f"{tables_root}/sf0.001").count()
+
+
+def test_documents_are_sketched_a_few_at_a_time(spark, tables_root):
+    tables_dir = f"{tables_root}/sf0.001"
+    for job in (jobs.json_structure,):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
