@@ -86,6 +86,6 @@ def test_flatten_telemetry_names_every_leaf(spark, tables_root):
 
 def test_documents_are_sketched_a_few_at_a_time(spark, tables_root):
     tables_dir = f"{tables_root}/sf0.001"
-    for job in (jobs.json_structure,):
+    for job in (jobs.json_structure, jobs.explore_matches):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
