@@ -2,7 +2,8 @@
 
 Both repeat a step over all links until nothing changes. Each step only passes
 small values along the links and combines them per node before the shuffle, so
-a node with very many links needs no task of its own.
+a node with very many links needs no task of its own. The joins of a round ask
+for a merge: broadcasts would send the nodes through the driver in every round.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def components(links: DataFrame) -> DataFrame:
     roots = stored(links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")), "graph-round")
     while True:
         root_of = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-        near = links.join(root_of, F.col("b") == F.col("_node")).groupBy(F.col("a").alias("node")).agg(F.min("_root").alias("near"))
-        lower = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jumped = lower.join(root_of, F.col("root") == F.col("_node")).select("node", "old", F.least("root", "_root").alias("root"))
+        near = links.join(root_of.hint("merge"), F.col("b") == F.col("_node")).groupBy(F.col("a").alias("node")).agg(F.min("_root").alias("near"))
+        lower = roots.join(near.hint("merge"), "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
+        jumped = lower.join(root_of.hint("merge"), F.col("root") == F.col("_node")).select("node", "old", F.least("root", "_root").alias("root"))
         jumped, changed = _round(jumped, F.col("old") != F.col("root"))
         roots = jumped.select("node", "root")
         if not changed:
@@ -57,12 +58,12 @@ def core_numbers(links: DataFrame) -> DataFrame:
     while True:
         own = state.select(F.col("node").alias("a"), F.col("core").alias("_own"))
         other = state.select(F.col("node").alias("b"), F.col("core").alias("_other"))
-        values = links.join(other, "b").join(own, "a").groupBy("a", F.least("_own", "_other").alias("value")).count()
+        values = links.join(other.hint("merge"), "b").join(own.hint("merge"), "a").groupBy("a", F.least("_own", "_other").alias("value")).count()
         falling = Window.partitionBy("a").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
         kept = values.withColumn("_upto", F.sum("count").over(falling)).groupBy(F.col("a").alias("node")).agg(
             F.max(F.least("value", "_upto")).alias("_new")
         )
-        lowered = state.join(kept, "node").select("node", "degree", F.col("core").alias("_old"), F.col("_new").alias("core"))
+        lowered = state.join(kept.hint("merge"), "node").select("node", "degree", F.col("core").alias("_old"), F.col("_new").alias("core"))
         lowered, changed = _round(lowered, F.col("_old") != F.col("core"))
         state = lowered.select("node", "degree", "core")
         if not changed:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.operators.combat import revenge_kills
+from matchlake.operators import graph
 from matchlake.operators.graph import components, core_numbers
 from matchlake.operators.proximity import death_hot_spots
 
@@ -100,3 +101,17 @@ def test_revenge_equals_a_plain_walk(spark):
                 break
     got = [tuple(r)[:6] for r in revenge_kills(kill_rows(spark, kills)).collect()]
     assert set(got) == expected and len(got) == len(expected) > 100
+
+
+def test_rounds_send_no_nodes_through_the_driver(spark, monkeypatch):
+    plans, step = [], graph._round
+
+    def watched(state, changed):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return step(state, changed)
+
+    monkeypatch.setattr(graph, "_round", watched)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "a int, b int")
+    assert {r.node: r.core for r in core_numbers(links).collect()} == {1: 2, 2: 2, 3: 2, 4: 1}
+    assert components(links).where("root = 1").count() == 4
+    assert plans and not any("Broadcast" in p for p in plans)
