@@ -181,3 +181,12 @@ def test_plain_append_doubles_and_skip_loaded_adds_nothing(spark, tables_root):
     assert wh.append_rows(spark, rows, path, schema, skip_loaded=True) == 0
     assert wh.append_rows(spark, rows, path, schema) == first
     assert wh.read_table(spark, path, schema).count() == 2 * first
+
+
+def test_few_rows_of_many_matches_are_written_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="small-")
+    rows = spark.range(200, numPartitions=4).select((F.col("id") % 40).cast("string").alias("match_id"), F.lit("2026-04-01").alias("ingest_date"), "id")
+    store.write_partitioned(rows, root, small=True)
+    files = [[f for f in os.listdir(f"{root}/ingest_date=2026-04-01/match_id={i}") if f.startswith("part-")] for i in range(40)]
+    assert all(len(f) == 1 for f in files) and len({f[0][:10] for f in files}) > 1
+    assert spark.read.parquet(root).count() == 200
