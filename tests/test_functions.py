@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import os
+import random
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +93,19 @@ def test_fetch_rows_for_success_http_error_and_failure(spark):
     assert got["c"].status is None and got["c"].error.startswith("TimeoutError")
 
 
+def test_large_bodies_are_stored_in_small_row_groups(spark):
+    def transport(url, method, body, headers, timeout):
+        # Made-up bodies that don't compress well.
+        return 200, random.Random(url).randbytes(500_000).hex()
+
+    requests = spark.range(30).select(F.col("id").cast("string").alias("key"), F.col("id").cast("string").alias("url"))
+    root = tempfile.mkdtemp(prefix="fetch-") + "/out"
+    got = fetch.fetch_and_land(spark, requests, root, transport, partitions=1)
+    assert got.where("length(body) = 1000000").count() == 30
+    groups = [pq.ParquetFile(f"{root}/{f}").metadata for f in os.listdir(root) if f.endswith(".parquet")]
+    assert max(m.row_group(i).total_byte_size for m in groups for i in range(m.num_row_groups)) < 20_000_000
+
+
 def test_fetch_reads_file_urls(spark):
     path = tempfile.mkdtemp(prefix="files-") + "/doc.json"
     with open(path, "w") as f:
