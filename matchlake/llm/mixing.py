@@ -73,10 +73,9 @@ def plan_mix(sized: DataFrame, key: str, weights=WEIGHTS, ramps=RAMPS) -> DataFr
     """Place documents (source, size and any other columns) in their source's stream.
 
     ``key`` names a column that shuffles the documents of a source. Adds
-    source_size, target, ramp, offset (words of the source before the document)
-    and taken (words the mix takes of it, repeats counted). Documents of size 0
-    (null and empty texts) are listed and take nothing; repeated rows are each
-    placed, and null sources form one source.
+    source_size, target, ramp and offset (words of the source before the
+    document). Documents of size 0 (null and empty texts) are listed too;
+    repeated rows are each placed, and null sources form one source.
     """
     ordered = stored_in_order(sized, "source", [key], "mix")
     totals = ordered.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -90,9 +89,7 @@ def plan_mix(sized: DataFrame, key: str, weights=WEIGHTS, ramps=RAMPS) -> DataFr
         .withColumn("offset", F.col("_before") + F.col("_sum"))
         .drop("_group", "_in", "_first", "_before", "_sum", "_part", "_pos")
     )
-    placed = placed.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    taken = sum((_taken(F.lit(n)) for n in range(1, MAX_REPEATS)), _taken(F.lit(0)))
-    return placed.withColumn("taken", taken)
+    return placed.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
 
 
 def _taken(repeat: Column) -> Column:
@@ -101,8 +98,23 @@ def _taken(repeat: Column) -> Column:
     return F.greatest(F.least(left, F.col("size")), F.lit(0)).cast("bigint")
 
 
-def _shuffled(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"size": word_count(F.col("text")), "_key": F.xxhash64("doc_id", "text")})
+# Readings in this order are the training run.
+RUN_ORDER = ["_at", "_key", "_repeat"]
+
+
+def curriculum(planned: DataFrame) -> DataFrame:
+    """Every reading of the documents of ``plan_mix``, shuffled by ``_key``, with its place in the run.
+
+    Adds ``_repeat`` (0 for the first reading), ``_words`` (taken in it) and
+    ``_at`` (0 to 1). What takes no words is in no demand and has no reading.
+    """
+    readings = (
+        planned.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
+        .withColumn("_words", _taken(F.col("_repeat")))
+        .where("_words > 0")
+    )
+    middle = F.col("source_size") * F.col("_repeat") + F.col("offset") + F.col("_words") / 2
+    return readings.withColumn("_at", run_position(F.least(middle / F.col("target"), F.lit(1.0)), F.col("ramp")))
 
 
 def mix_documents(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS) -> DataFrame:
@@ -115,30 +127,46 @@ def mix_documents(docs: DataFrame, weights=WEIGHTS, ramps=RAMPS) -> DataFrame:
     """
     carried = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     narrow = docs.select("source", carried, word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("_key"))
-    copies = (
-        plan_mix(narrow, "_key", weights, ramps)
-        .withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
-        .withColumn("_words", _taken(F.col("_repeat")))
-        .where("_words > 0")
-    )
-    middle = F.col("source_size") * F.col("_repeat") + F.col("offset") + F.col("_words") / 2
-    copies = copies.withColumn("_at", run_position(F.least(middle / F.col("target"), F.lit(1.0)), F.col("ramp")))
+    copies = curriculum(plan_mix(narrow, "_key", weights, ramps))
     words = F.regexp_extract_all(F.col("doc.text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     first_words = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
     text = F.when(F.col("_words") < F.col("size"), first_words).otherwise(F.col("doc.text"))
     out = {c: F.col(f"doc.`{c}`") for c in docs.columns} | {"text": text}
     if "n_chars" in out:
         out["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    order = ["_at", "_key", "_repeat"]
-    return copies.repartitionByRange(*order).sortWithinPartitions(*order).select(*[c.alias(n) for n, c in out.items()])
+    return copies.repartitionByRange(*RUN_ORDER).sortWithinPartitions(*RUN_ORDER).select(*[c.alias(n) for n, c in out.items()])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, and where in the run it is first read."""
-    docs = read_table(spark, tables_dir, "documents")
-    planned = plan_mix(_shuffled(docs).select("doc_id", "source", "size", "_key"), "_key")
-    first = F.when(
-        F.col("taken") > 0,
-        run_position(F.least((F.col("offset") + F.least("size", "taken") / 2) / F.col("target"), F.lit(1.0)), F.col("ramp")),
+    """Where the training run reads every document, and how many words it takes of it.
+
+    The readings of all documents are sorted into the run. ``readings`` lists
+    those of a document: run_position (0 to 1), start (words of the run before
+    it) and words. ``taken`` adds up their words. Rows are sorted by their first
+    reading's ``run_position``; documents that are never read come last.
+    """
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("_key"), F.monotonically_increasing_id().alias("_row")
+    )
+    planned = plan_mix(docs, "_key")
+    readings = curriculum(planned).select("_row", *RUN_ORDER, "_words", F.lit(0).alias("_run"))
+    run = stored_in_order(readings, "_run", RUN_ORDER, "mix-run")
+    earlier = group_offsets(run, "_run", F.sum("_words")).select(F.col("_in").alias("_part"), "_before")
+    here = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_before") + F.coalesce("_here", F.lit(0))
+    reading = F.struct(F.col("_at").alias("run_position"), start.alias("start"), F.col("_words").alias("words"))
+    read = run.withColumn("_here", F.sum("_words").over(here)).join(earlier, "_part").groupBy("_row").agg(
+        F.sum("_words").alias("taken"), F.sort_array(F.collect_list(reading)).alias("readings")
+    )
+    listed = planned.join(read, "_row", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+        F.get("readings", F.lit(0))["run_position"].alias("run_position"),
+        "source",
+        "readings",
     )
-    return planned.select("doc_id", "size", "source_size", "target", "taken", first.alias("run_position"), "source")
+    order = [F.col("run_position").asc_nulls_last(), F.col("doc_id")]
+    return listed.repartitionByRange(*order).sortWithinPartitions(*order)

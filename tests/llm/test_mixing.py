@@ -75,3 +75,19 @@ def test_planned_words_match_targets(spark, tables_root):
             assert 0 <= r.taken <= 3 * r.size
         assert target == pytest.approx(targets_by_hand(sizes))
         assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+
+
+def test_documents_are_listed_along_the_run(spark, tables_root):
+    rows = source_mix(spark, f"{tables_root}/sf0.001").collect()
+    run = sorted((r.start, r.run_position, r.words) for row in rows for r in row.readings or [])
+    end = 0
+    for start, _, words in run:
+        assert start == end
+        end += words
+    assert [at for _, at, _ in run] == sorted(at for _, at, _ in run)
+    assert any(len(row.readings or []) > 1 for row in rows)
+    for row in rows:
+        assert row.taken == sum(r.words for r in row.readings or [])
+    firsts = [row.run_position for row in rows]
+    read = [at for at in firsts if at is not None]
+    assert read == sorted(read) and firsts[len(read):] == [None] * (len(rows) - len(read))
