@@ -21,7 +21,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.fields import FIELDS_SCHEMA, KINDS, payload_fields
+from matchlake.functions.fields import FIELDS_SCHEMA, HUGE, KINDS, LONG, SHORT, payload_fields
 from matchlake.operators.reshape import select_present, strip_prefixes
 from matchlake.session import run_concurrently
 
@@ -56,23 +56,21 @@ def column_names(fields: Sequence[str]) -> dict[str, str]:
 
 def _count_fields(events: DataFrame) -> DataFrame:
     """Per event type and field: events of the type, filled values, their kind and the column type that keeps them."""
-    value = F.substr("value", F.lit(2))
-    letter = F.left("value", F.lit(1))
-    whole = (letter == "n") & value.rlike(r"^-?\d+$")
-    # Doubles hold whole numbers of up to 15 digits, and no number beyond their range.
-    too_wide = (whole & (F.length(F.ltrim(value, F.lit("-"))) > 15)) | ((letter == "n") & (F.abs(value.try_cast("double")) == float("inf")))
+    letter, n = F.col("letter"), F.col("n")
+    kinds = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
+    # One row per field and letter leaves a task, however many events it read.
+    lettered = events.select("event_type", F.explode("fields").alias("field", "value")).groupBy("event_type", "field", F.left("value", F.lit(1)).alias("letter"))
     counted = (
-        events.select("event_type", F.explode("fields").alias("field", "value"))
+        lettered.agg(F.count("*").alias("n"))
         .groupBy("event_type", "field")
         .agg(
-            F.count("value").alias("filled"),
-            F.collect_set(letter).alias("letters"),
-            F.count_if(whole & value.try_cast("bigint").isNotNull()).alias("longs"),
-            F.count_if(too_wide).alias("wide"),
+            F.sum(F.when(letter.isNull(), 0).otherwise(n)).alias("filled"),
+            F.collect_set(kinds[letter]).alias("kinds"),
+            F.sum(F.when(letter.isin(SHORT, LONG), n).otherwise(0)).alias("longs"),
+            F.sum(F.when(letter.isin(LONG, HUGE), n).otherwise(0)).alias("wide"),
         )
     )
-    kinds = F.create_map(*[F.lit(x) for pair in KINDS.items() for x in pair])
-    kind = F.when(F.size("letters") > 1, "mixed").otherwise(kinds[F.get("letters", F.lit(0))])
+    kind = F.when(F.size("kinds") > 1, "mixed").otherwise(F.get("kinds", F.lit(0)))
     stored_as = (
         F.when((kind == "number") & (F.col("longs") == F.col("filled")), "bigint")
         .when((kind == "number") & (F.col("wide") == 0), "double")
@@ -104,7 +102,7 @@ def write_event_tables(raw_telemetry: DataFrame, root: str) -> DataFrame:
     no ``_T`` belong to no table. Only names of types and fields reach the driver.
     """
     spark, root = raw_telemetry.sparkSession, root.rstrip("/")
-    parsed = raw_telemetry.select(*KEYS, "payload").mapInPandas(payload_fields, FIELDS_SCHEMA)
+    parsed = raw_telemetry.select(*KEYS, "payload").mapInArrow(payload_fields, FIELDS_SCHEMA)
     delivery = F.row_number().over(Window.partitionBy(*KEYS).orderBy("event_type"))
     once = parsed.withColumn("_delivery", delivery).where("_delivery = 1").drop("_delivery")
     once.sortWithinPartitions("event_type", *KEYS).write.parquet(f"{root}/events")

@@ -5,6 +5,7 @@ import json
 import tempfile
 
 from matchlake import jobs, schemas
+from matchlake.functions.fields import object_fields
 from matchlake.plans.event_tables import read_event_table, write_event_tables
 
 LANDED = dt.datetime(2026, 3, 2, 12)
@@ -70,3 +71,16 @@ def test_counts_agree_with_the_structure_report(spark, tables_root):
     tables = {r.event_type: r.events for r in jobs.event_type_tables(spark, tables_dir).collect()}
     tags = {r.event_type: r.events for r in jobs.schema_drift(spark, tables_dir).where("path = '_T' AND event_type IS NOT NULL").collect()}
     assert tables == tags
+
+
+def test_numbers_tell_which_columns_hold_them(spark):
+    # Made-up payload.
+    text = '{"_T":"t","a":999999999999999,"b":-1000000000000000,"c":9223372036854775808,"d":1.50,"e":1e400,"f":[1e400,2],"g":true}'
+    assert object_fields(text) == (
+        "t",
+        {"_T": "st", "a": "i999999999999999", "b": "l-1000000000000000", "c": "h9223372036854775808", "d": "d1.5", "e": "h1E+400", "f": 'a["1E+400",2]', "g": "btrue"},
+    )
+    root = tempfile.mkdtemp(prefix="event-tables-")
+    write_event_tables(landed(spark, [text, {"_T": "t", "a": 0.5, "b": 0.5, "d": 1}]), root)
+    types = dict(read_event_table(spark, root, "t").dtypes)
+    assert [types[c] for c in "abcdefg"] == ["double", "string", "string", "double", "string", "string", "boolean"]
