@@ -23,6 +23,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ TEXT_END = "<|endoftext|>"
 SHARD_PIECES = 512
 # Words whose ids a worker remembers; frequent words come early, so later ones need no room.
 KNOWN_WORDS = 500_000
+# Characters of the texts whose words are looked up together; a longer text stands alone.
+GROUP_CHARACTERS = 8_000_000
 # Usual BM25 constants: term saturation and length normalisation.
 K1, B = 1.2, 0.75
 # How this vocabulary splits text before merging bytes.
@@ -67,12 +71,23 @@ class TokenIds(dict):
         ids = self.encoding.encode(text, allowed_special="all") if TEXT_END in text else self.encoding.encode_ordinary(text)
         return array("I", ids).tobytes()
 
-    def of(self, text: str) -> np.ndarray:
-        """Ids of a text. A space before a word always starts a token, so words can be encoded one by one."""
-        if self._ODD_SPACE.search(text) or text.endswith(" "):
-            return np.frombuffer(self._encode(text), "<u4")
-        first, *words = text.split(" ")
-        return np.frombuffer(self._encode(first) + b"".join(map(self.__getitem__, words)), "<u4")
+    def of_each(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of many texts. Each distinct word is looked up once and its ids are copied from there.
+
+        A space before a word always starts a token, so words can be encoded one by one, unless white space follows it.
+        """
+        whole = [self._ODD_SPACE.search(text) is not None or text.endswith(" ") for text in texts]
+        split = pc.split_pattern(pa.array(["" if odd else text for text, odd in zip(texts, whole)], pa.string()), " ")
+        words = split.flatten().dictionary_encode()
+        known = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        # No space stands before a text's first word, so its ids are its own.
+        known += [self._encode(text if odd else text.split(" ", 1)[0]) for text, odd in zip(texts, whole)]
+        ends = np.cumsum([0, *map(len, known)]) // 4
+        table = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(known), "<u4")))
+        bounds, chosen = split.offsets.to_numpy(), words.indices.to_numpy().copy()
+        chosen[bounds[:-1]] = len(words.dictionary) + np.arange(len(texts))
+        found = table.take(pa.array(chosen))
+        return np.split(found.flatten().to_numpy(), found.offsets.to_numpy()[bounds[1:-1]])
 
 
 @lru_cache(maxsize=1)
@@ -81,14 +96,29 @@ def token_ids(ranks: bytes) -> TokenIds:
     return TokenIds(ranks)
 
 
+def _grouped(batch: pd.DataFrame) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of a batch, in groups of bounded length."""
+    docs, texts, held = [], [], 0
+    for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        text = text or ""
+        if texts and held + len(text) > GROUP_CHARACTERS:
+            yield docs, texts
+            docs, texts, held = [], [], 0
+        docs.append(doc_id)
+        texts.append(text)
+        held += len(text)
+    if texts:
+        yield docs, texts
+
+
 def _cut(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator[pd.DataFrame]:
     """Full windows and the remainder of every document, with two sketch values of the remainder's terms."""
     tokens = token_ids(ranks)
     end = np.array([END_OF_DOCUMENT], "<u4")
-    for batch in batches:
-        rows, held = [], 0
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = np.concatenate([tokens.of(text or ""), end])
+    for docs, texts in (group for batch in batches for group in _grouped(batch)):
+        rows = []
+        for doc_id, ids in zip(docs, tokens.of_each(texts)):
+            ids = np.concatenate([ids, end])
             for start in range(0, len(ids), window):
                 piece = ids[start : start + window]
                 low, second = 0, 0
@@ -98,10 +128,6 @@ def _cut(batches: Iterator[pd.DataFrame], ranks: bytes, window: int) -> Iterator
                     rest = mixed[mixed != low]
                     second = int(rest.min()) if len(rest) else low
                 rows.append((doc_id, len(ids), start, piece.tobytes(), low, second))
-                held += len(piece)
-            if held > 4_000_000:
-                yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "start", "ids", "route", "route2"]).astype({"doc_id": "Int64"})
-                rows, held = [], 0
         yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "start", "ids", "route", "route2"]).astype({"doc_id": "Int64"})
 
 

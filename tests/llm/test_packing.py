@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from matchlake.llm.packing import fill_windows, pack_documents
+from matchlake.llm.packing import TokenIds, fill_windows, pack_documents
 from tests.llm.rows import documents, empty, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -51,3 +51,19 @@ def test_windows_are_full_and_prefer_related_pieces():
     assert all(n == 256 for n in used[:-1]) and sum(used) == sum(map(len, pieces))
     same = np.mean([w[0][0] % 4 == p % 4 for w in windows for p, _, _ in w[1:]])
     assert same > 0.8
+
+
+def test_each_distinct_word_is_looked_up_once():
+    asked = []
+
+    class Counting(TokenIds):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    with open(f"{FOLDER}/byte_bpe_50k.tiktoken", "rb") as file:
+        tokens = Counting(file.read())
+    texts = ["", "word", "the word the word", " led by a space", "two  spaces", "tail ", "é\n 漢字 the", "the the the"]
+    found = tokens.of_each(texts)
+    assert len(asked) == len(set(asked))
+    assert [ids.tolist() for ids in found] == [tokens.encoding.encode_ordinary(text) for text in texts]
