@@ -190,3 +190,13 @@ def test_few_rows_of_many_matches_are_written_by_several_tasks(spark):
     files = [[f for f in os.listdir(f"{root}/ingest_date=2026-04-01/match_id={i}") if f.startswith("part-")] for i in range(40)]
     assert all(len(f) == 1 for f in files) and len({f[0][:10] for f in files}) > 1
     assert spark.read.parquet(root).count() == 200
+
+
+def test_match_folders_hold_data_files_alone(spark):
+    root = tempfile.mkdtemp(prefix="alone-")
+    rows = spark.range(6).select(F.col("id").cast("string").alias("match_id"), F.lit("2026-04-01").alias("ingest_date"), "id")
+    store.write_partitioned(rows, f"{root}/silver")
+    landing.land_telemetry(rows.select("match_id", F.lit(0).cast("long").alias("seq"), F.lit("{}").alias("payload")), f"{root}/landing")
+    for folder in (f"{root}/silver/ingest_date=2026-04-01", f"{root}/landing"):
+        files = [os.listdir(f"{folder}/match_id={i}") for i in range(6)]
+        assert all(len(names) == 1 and names[0].startswith("part-") for names in files)
