@@ -23,10 +23,9 @@ def json_structure(match_docs: DataFrame, all_elements: bool = False) -> DataFra
     Documents are the bodies of status-200 responses that parse as JSON, every
     fetch counted. By default arrays contribute only their first element.
     """
-    docs = match_docs.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        "request_id", sketch_column(F.col("body"), all_elements).alias("sketch")
-    )
-    leaves = docs.where(F.col("sketch").isNotNull()).select(F.explode("sketch").alias("leaf"))
+    docs = match_docs.where((F.col("status") == 200) & F.col("body").isNotNull())
+    # Exploded as it comes: a filter on the sketch would have every document sketched twice, by two Python workers a task.
+    leaves = docs.select(F.explode(sketch_column(F.col("body"), all_elements)).alias("leaf"))
     return leaves.groupBy(F.col("leaf")[0].alias("path"), F.col("leaf")[1].alias("type_name")).agg(
         F.count("*").alias("docs")
     )

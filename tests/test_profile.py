@@ -8,6 +8,7 @@ import pytest
 
 from matchlake import jobs
 from matchlake.functions.sketch import sketch
+from matchlake.operators import profile
 
 
 def walk(value, path, first_only, out):
@@ -89,3 +90,12 @@ def test_documents_are_sketched_a_few_at_a_time(spark, tables_root):
     for job in (jobs.json_structure, jobs.explore_matches):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_document_is_sketched_once(spark, capsys):
+    docs = spark.createDataFrame([("r", 200, '{"a": [1]}'), ("s", 200, "no JSON"), ("t", 200, None)], "request_id string, status int, body string")
+    found = profile.json_structure(docs)
+    assert [tuple(r) for r in found.collect()] == [("a[]", "int", 1)]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("BatchEvalPython") == 1
