@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.operators import routes as route_ops
 from matchlake.operators.routes import similar_routes
 
 LANDED = dt.datetime(2026, 3, 2, 12)
@@ -58,3 +59,26 @@ def test_all_similar_pairs_are_found(spark):
         assert len(found) == len(want) and {tuple(r)[:4]: r.route_distance for r in found} == want
         assert want
     assert similar_routes(telemetry.limit(0), documents).count() == 0
+
+
+def test_crowded_places_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(route_ops, "BLOCK_ROUTES", 8)
+    rng = random.Random(5)
+    # Long and short walks that begin and end close together, but for a few that stray in between.
+    routes = {}
+    for player in range(60):
+        middle = [(float(rng.randint(0, 12)), float(rng.randint(0, 12) + 40 * (player % 7 == 0))) for _ in range(rng.choice([1, 3, 30]))]
+        routes[f"m{player % 3}", f"p{player}"] = [(0.0, 0.0), *middle, (5.0, 5.0)]
+    rows = [(*id, *map(list, zip(*route))) for id, route in routes.items()]
+    table = spark.createDataFrame(rows, "match_id string, account_id string, x array<double>, y array<double>").select(
+        F.struct("match_id", "account_id").alias("id"), F.lit("Isle").alias("map_name"), "x", "y"
+    )
+    monkeypatch.setattr(route_ops, "player_routes", lambda telemetry, documents: table)
+    lengths = {(*a, *b): leash(tuple(routes[a]), tuple(routes[b])) for a in routes for b in routes if a < b}
+    want = {pair: length for pair, length in lengths.items() if length <= 10.0}
+    found = similar_routes(None, None, 10.0)
+    # Blocks of one crowded place go to Python as groups of their own; no pair carries its positions there.
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    found = found.collect()
+    assert len(found) == len(want) and {tuple(r)[:4]: r.route_distance for r in found} == want
+    assert 0 < len(want) < len(lengths)
